@@ -92,34 +92,51 @@ def _all_match(cols, pattern: str, cast: str | None = None) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every input line with ``kind`` ('header', 'empty', 'good', 'bad'), ``reason`` and its text fields.
 
-    A trailing carriage return is removed first.  Line 1 of a file is its header.
+    A trailing carriage return is removed first.  Line 1 of a file is its header.  The parsed
+    fields come out of ``inline``, a generator, so each line is split once however many checks
+    read its fields.
     """
-    clean = F.regexp_replace(F.col("line"), "\r$", "")
-    df = lines.withColumn("text", clean)
+    text = F.regexp_replace(F.col("line"), "\r$", "")
     fields = F.from_csv(F.col("text"), _TEXT_SCHEMA.simpleString(), _CSV_OPTIONS)
-    structured = F.col("text").rlike(RECORD_PATTERN)
-    df = df.withColumn("_f", F.when(structured, fields))
-    df = df.select(
-        "file_name", "line_no", "line", "text", structured.alias("_structured"),
-        *[_empty_to_null(F.col(f"_f.f{i}")).alias(c) for i, c in enumerate(FIELD_COLUMNS)],
+    split = lines.withColumn("text", text).select(
+        "file_name", "line_no", "line", "text",
+        F.col("text").rlike(RECORD_PATTERN).alias("_structured"),
+        F.inline(F.array(fields)),
+    )
+    df = split.select(
+        "file_name", "line_no", "line", "text", "_structured",
+        *[_empty_to_null(F.col(f"f{i}")).alias(c) for i, c in enumerate(FIELD_COLUMNS)],
     )
     id_ok = F.col("incident_id").rlike(INTEGER_PATTERN) & F.col("incident_id").try_cast("bigint").isNotNull()
+    df = df.withColumns(
+        {
+            "_id_ok": F.coalesce(id_ok, F.lit(False)),
+            "_flags_ok": _all_match(FLAG_FIELDS, FLAG_PATTERN),
+            "_ints_ok": _all_match(INT_FIELDS, INTEGER_PATTERN, "int"),
+            "_decimals_ok": _all_match(DECIMAL_FIELDS, DECIMAL_PATTERN, "double"),
+        }
+    )
     reason = (
-        F.when(F.col("line_no") == 1, F.lit(None))
+        F.when(F.col("line_no") == 1, F.lit(None).cast("string"))
         .when(F.col("text") == F.lit(""), F.lit("empty"))
         .when(~F.col("_structured"), F.lit("malformed_record"))
-        .when(F.coalesce(~id_ok, F.lit(True)), F.lit("bad_id"))
-        .when(~_all_match(FLAG_FIELDS, FLAG_PATTERN), F.lit("bad_flag"))
-        .when(~_all_match(INT_FIELDS, INTEGER_PATTERN, "int"), F.lit("bad_integer"))
-        .when(~_all_match(DECIMAL_FIELDS, DECIMAL_PATTERN, "double"), F.lit("bad_decimal"))
+        .when(~F.col("_id_ok"), F.lit("bad_id"))
+        .when(~F.col("_flags_ok"), F.lit("bad_flag"))
+        .when(~F.col("_ints_ok"), F.lit("bad_integer"))
+        .when(~F.col("_decimals_ok"), F.lit("bad_decimal"))
     )
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
         .when(F.col("text") == F.lit(""), F.lit("empty"))
-        .when(reason.isNull(), F.lit("good"))
+        .when(
+            F.col("_structured") & F.col("_id_ok") & F.col("_flags_ok") & F.col("_ints_ok") & F.col("_decimals_ok"),
+            F.lit("good"),
+        )
         .otherwise(F.lit("bad"))
     )
-    return df.withColumn("reason", reason).withColumn("kind", kind)
+    return df.withColumns({"reason": reason, "kind": kind}).drop(
+        "_structured", "_id_ok", "_flags_ok", "_ints_ok", "_decimals_ok"
+    )
 
 
 def typed_records(classified: DataFrame) -> DataFrame:
