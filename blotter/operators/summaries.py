@@ -8,10 +8,11 @@ result; top-k uses ``orderBy().limit()``, which plans as ``TakeOrderedAndProject
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import normalise_label
+from blotter.workspace import ensure_checkpoint_dir
 
 
 def flag_rate(flag_col: str = "arrest"):
@@ -192,14 +193,16 @@ def normalised_hotspots(df: DataFrame, key: str = "location_description", k: int
 def analytics_report(df: DataFrame, k: int = 10, min_records: int = 100) -> DataFrame:
     """The five descriptive analyses as one long table ``(report, group_key, records, arrests, rate)``.
 
-    One aggregation by ``(primary_type, location_description, year)`` feeds every report.  The
-    five branches share that plan, so Spark reuses its shuffle and the table is scanned once.
+    One aggregation by ``(primary_type, location_description, year)`` feeds every report.  It
+    is checkpointed once to the shared checkpoint folder, so the wide table is scanned a single
+    time however Catalyst prunes each branch, and the five reports read the small aggregate.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     base = df.groupBy("primary_type", "location_description", "year").agg(
         F.count(F.lit(1)).alias("n"),
         flag_count("arrest").alias("t"),
         F.count("arrest").alias("nn"),
-    )
+    ).checkpoint(eager=True)
     null_long = F.lit(None).cast("bigint")
     null_double = F.lit(None).cast("double")
 
