@@ -3,7 +3,8 @@
 Every series is aggregated to one row per (key, period) before any window or gap filling, so
 window partitions hold periods, never raw incident rows, and a district or category holding a
 large share of the data costs no more than a small one.  Series bounds come from scalar
-subqueries, which Spark evaluates once and inlines as literals.
+subqueries over the aggregated counts, which are checkpointed once so the bounds and the
+fill do not rescan the table.
 """
 
 from __future__ import annotations
@@ -12,19 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.summaries import flag_count
-
-
-def _fill(counts: DataFrame, keys: list[str], period: str, grid_period) -> DataFrame:
-    """Left-join counts onto a generated grid and show missing periods as 0."""
-    return (
-        grid_period.join(counts, [*keys, period], "left")
-        .select(*keys, period, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("incidents"))
-    )
+from blotter.workspace import ensure_checkpoint_dir
 
 
 def yearly_trend_filled(df: DataFrame, year_col: str = "year") -> DataFrame:
     """Rows per year for every year from the first to the last non-null one; gaps are 0."""
-    counts = df.where(F.col(year_col).isNotNull()).groupBy(year_col).agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (
+        df.where(F.col(year_col).isNotNull())
+        .groupBy(year_col)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
     lo = counts.select(F.min(year_col)).scalar()
     hi = counts.select(F.max(year_col)).scalar()
     years = (
@@ -44,11 +44,13 @@ def monthly_counts_filled(df: DataFrame, key: str = "primary_type", time_col: st
 
     Months come from the event time; rows without it are left out.  A null key is a group.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     counts = (
         df.where(F.col(time_col).isNotNull())
         .select(key, F.trunc(F.to_date(time_col), "month").alias("month"))
         .groupBy(key, "month")
         .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
     )
     lo = counts.select(F.min("month")).scalar()
     hi = counts.select(F.max("month")).scalar()

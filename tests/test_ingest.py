@@ -104,3 +104,23 @@ def test_resume_equals_uninterrupted(spark, scratch_dir):
     assert final.count() == final.select("file_name", "line_no").distinct().count()
     q = ingest.committed_quarantine(spark, target)
     assert q.count() == q.select("file_name", "line_no").distinct().count()
+
+
+def test_export_csv_file_round_trip(spark, scratch_dir):
+    from blotter.sources.csv_files import read_export_csv
+
+    # made-up export file for the test
+    text = "\n".join(
+        [
+            feed.HEADER_LINE,
+            '7,AB1234567,01/02/2020 12:05:00 AM,001XX N A ST,0110,THEFT,"X ""q"", y","A, B, C",true,false,111,1,2,3,06,2020,41.5,-87.6',
+            "007,AB7654321,01/02/2020 12:05:00 PM,002XX N B ST,0110,BATTERY,D,STREET,false,true,,,,,08B,,,",
+        ]
+    )
+    path = scratch_dir + "/export.csv"
+    with open(path, "w") as fh:
+        fh.write(text + "\n")
+    rows = sorted(read_export_csv(spark, path).collect(), key=lambda r: r.case_number)
+    assert rows[0].incident_id == 7 and rows[0].description == 'X "q", y' and rows[0].location_description == "A, B, C"
+    assert rows[0].arrest is True and rows[0].longitude == -87.6
+    assert rows[1].incident_id == 7 and rows[1].beat is None and rows[1].domestic is True
