@@ -1,4 +1,4 @@
-"""Raw CSV export lines: structural checks, typed parsing and a per-line verdict.
+"""Raw CSV export lines: structural checks, typed parsing and a per-line classification.
 
 Exports arrive as text lines ``(file_name, line_no, line)``; line 1 of each file is its header.
 A record is good when it has exactly the 18 header fields (a double-quoted field may hold

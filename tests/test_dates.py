@@ -41,7 +41,7 @@ def test_parse_cases(spark):
 def test_parse_is_zone_free(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         df = spark.createDataFrame([("03/12/2023 02:30:00 AM",)], "t string")
         row = df.select(parse_event_time("t").alias("ts")).first()
         assert row["ts"] == dt.datetime(2023, 3, 12, 2, 30)
