@@ -396,18 +396,23 @@ def best_model_by_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return best
 
 
-def score_test_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-row class-1 probability and prediction of each fitted model on the test rows."""
-    m = _modelling(spark, base_dir)
+def _scored_test_rows(m: models.ArrestModelling) -> DataFrame:
     parts = None
     for name in models.MODEL_ORDER:
         s = m.score(name).select(
-            "incident_id", "updated_on", F.lit(name).alias("model"), "label", "probability", "prediction"
+            "incident_id", "updated_on", "primary_type", F.lit(name).alias("model"), "label",
+            "probability", "prediction",
         )
         parts = s if parts is None else parts.unionByName(s)
     return parts
 
 
+def score_test_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-row class-1 probability and prediction of each fitted model on the test rows."""
+    m = _modelling(spark, base_dir)
+    return _scored_test_rows(m).drop("primary_type")
+
+
 def forest_feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """The random forest's impurity importance per feature, most important first."""
     m = _modelling(spark, base_dir)
@@ -425,13 +430,13 @@ def logistic_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predicted_vs_actual_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean predicted probability against the actual arrest rate per category and model."""
-    scored = score_test_incidents(spark, base_dir)
-    m_test = split_rows(spark, base_dir).where(F.col("split") == "test").select(
-        "incident_id", "updated_on", "primary_type"
-    ).dropDuplicates(["incident_id", "updated_on"])
+    """Mean predicted probability against the actual arrest rate per category and model.
+
+    The scored test rows carry their category, so this is one aggregation over them.
+    """
+    m = _modelling(spark, base_dir)
     return (
-        scored.join(m_test, ["incident_id", "updated_on"], "inner")
+        _scored_test_rows(m)
         .groupBy("model", "primary_type")
         .agg(
             F.count(F.lit(1)).alias("rows"),
