@@ -45,17 +45,23 @@ def parse_event_time(text: str | Column) -> Column:
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
-    """Fractional hours from ``start`` to ``end``; null when either is null."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(3.6e9)
+    """Fractional hours from ``start`` to ``end`` (wall-clock ``TIMESTAMP_NTZ``); null when either is null."""
+    micros = F.unix_micros(ntz_to_instant(end)) - F.unix_micros(ntz_to_instant(start))
+    return micros.cast("double") / F.lit(3.6e9)
 
 
 def ntz_to_instant(ts: str | Column) -> Column:
     """Read a wall-clock ``TIMESTAMP_NTZ`` as the same wall clock in UTC (a ``TIMESTAMP``).
 
-    Watermarks and time windows need ``TIMESTAMP``; going through epoch microseconds keeps the
-    conversion independent of the session time zone.
+    Watermarks and time windows need ``TIMESTAMP``.  The instant is built from the wall-clock
+    fields with an explicit UTC zone, so no session time zone (and no daylight-saving gap in
+    it) can move it.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts)))
+    t = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return F.make_timestamp(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), seconds, F.lit("UTC")
+    )
 
 
 def instant_to_ntz(ts: str | Column) -> Column:
