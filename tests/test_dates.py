@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from blotter.functions.dates import hours_between, instant_to_ntz, ntz_to_instant, parse_event_time
 from pyspark.sql import functions as F
 
@@ -58,3 +60,23 @@ def test_instant_round_trip_and_hours(spark):
     ).first()
     assert row["a2"] == dt.datetime(2024, 1, 1, 0, 0)
     assert abs(row["h"] - 49.5) < 1e-12
+
+
+def test_instants_ignore_session_daylight_saving(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame(
+            [(dt.datetime(2025, 3, 9, 1, 0), dt.datetime(2025, 3, 9, 2, 30, 15, 123456))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        row = df.select(
+            instant_to_ntz(ntz_to_instant("b")).alias("b2"),
+            instant_to_ntz(F.window(ntz_to_instant("b"), "1 hour").start).alias("w"),
+            hours_between("a", "b").alias("h"),
+        ).first()
+        assert row["b2"] == dt.datetime(2025, 3, 9, 2, 30, 15, 123456)
+        assert row["w"] == dt.datetime(2025, 3, 9, 2, 0)
+        assert row["h"] == pytest.approx(1.5 + 15.123456 / 3600, abs=1e-9)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
