@@ -16,11 +16,23 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: lineage ends at the files."""
-    path = output_dir(df.sparkSession, job)
-    write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to the shared folder and read it back: lineage ends at the files.
+
+    The shuffle files of the write are deleted with its end, so that a job of many steps only
+    takes the disk space of one.
+    """
+    spark = df.sparkSession
+    path, before = output_dir(spark, job), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        write_table(df, path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact_dedup, quality_rules, sharding
+from blotter.llm import exact_dedup, quality_rules, sharding, simhash
 from blotter.llm.common import read
 
 
@@ -33,3 +33,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document its SimHash and the group of near copies that it belongs to."""
+    return simhash.near_duplicates(read(spark, base_dir, "documents"), shingle_words=4, max_bits=4)
