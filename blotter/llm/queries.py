@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import exact_dedup, quality_rules, sharding, simhash
+from blotter.llm import byte_bpe, exact_dedup, quality_rules, sharding, simhash
 from blotter.llm.common import read
 
 
@@ -38,3 +40,16 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document its SimHash and the group of near copies that it belongs to."""
     return simhash.near_duplicates(read(spark, base_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def byte_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE of every document: token count, and digests of the ids and the decoded text."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    tokens = byte_bpe.encode(read(spark, base_dir, "documents"), ranks)
+    return byte_bpe.decode(tokens, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
