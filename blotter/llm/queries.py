@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, exact_dedup, quality_rules, sharding, simhash
+from blotter.llm import byte_bpe, exact_dedup, packing, quality_rules, sharding, simhash
 from blotter.llm.common import read
 
 
@@ -53,3 +53,14 @@ def byte_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document cut into unpadded sequences of up to 2,048 tokens, with digests of their ids."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    pieces = packing.cut(read(spark, base_dir, "documents"), tokenizer)
+    return packing.number_sequences(
+        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    )
