@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, exact_dedup, packing, quality_rules, sharding, simhash
+from blotter.llm import byte_bpe, exact_dedup, html_text, packing, quality_rules, sharding, simhash, warc_zip
 from blotter.llm.common import read
 
 
@@ -64,3 +64,18 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
     return packing.number_sequences(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     )
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages as WARC records in ZIP files, read them back and list what they hold."""
+    pages = read(spark, base_dir, "pages")
+    archives = warc_zip.write_archives(pages, warc_zip.archive_folder(pages))
+    return warc_zip.read_archives(archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read(spark, base_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
