@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, exact_dedup, html_text, packing, quality_rules, sharding, simhash, warc_zip
+from blotter.llm import byte_bpe, exact_dedup, html_text, packing, quality_rules, repeated_spans, sharding, simhash, warc_zip
 from blotter.llm.common import read
 
 
@@ -79,3 +79,15 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read(spark, base_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document goes when strings of 200 bytes may occur only once."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    return repeated_spans.remove_repeats(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
