@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, exact_dedup, html_text, packing, quality_rules, repeated_spans, sharding, simhash, warc_zip
+from blotter.llm import byte_bpe, exact_dedup, html_text, packing, quality_rules, repeated_spans, sharding, simhash, toxicity, warc_zip
 from blotter.llm.common import read
 
 
@@ -91,3 +91,14 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read(spark, base_dir, "labels").where(~held_out & F.col("toxic").isNotNull())
+    labelled = docs.join(labels, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").alias("label"))
+    return toxicity.score_toxicity(docs, *toxicity.fit(labelled)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
