@@ -7,7 +7,7 @@ are within ``max_bits`` of each other, linking each to the smallest of them lose
 group is ever expanded into pairs.
 
 There are 2,081 variants for four bits.  They are dealt out in ``SLICES`` passes, so that only a
-sixteenth of them is on disk at a time.
+sixteenth of them is on disk at a time, and travel packed in one row for each bucket of variants.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from blotter.llm.components import connected_components
 
 SEED = 42
 SLICES = 16
-VARIANTS_A_BATCH = 1 << 20
+VARIANTS_A_BATCH = 1 << 21
+VARIANTS_A_BUCKET = 1 << 22
+MIN_BUCKET_BITS = 12
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -75,7 +77,26 @@ def _masks(radius: int) -> list[np.ndarray]:
     return [masks[codes == c] for c in range(SLICES)]
 
 
-def _emit(radius: int, part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Numbers as binary values, a new one at each of ``cuts``."""
+    offsets = pa.py_buffer((cuts * 8).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def _by_bucket(variants: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
+    """One row per bucket with its variants and the fingerprints they come from."""
+    bucket = (variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)  # the golden ratio's bits mix well
+    bucket = bucket.astype(np.uint16 if bits <= 16 else np.int64)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    cuts = np.concatenate(([0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(bucket)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[cuts[:-1]].astype(np.int64)), _packed(variants[order], cuts), _packed(values[order], cuts)],
+        ["bucket", "variants", "fingerprints"],
+    )
+
+
+def _emit(radius: int, part: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Variants that fall into slice ``part``, with the fingerprint they come from.
 
     The slice of ``a ^ b`` is that of ``a`` exclusive or that of ``b``, so the masks to use follow
@@ -84,18 +105,17 @@ def _emit(radius: int, part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks = _masks(radius)
+        step = VARIANTS_A_BATCH // max(map(len, masks))
         for batch in source:
-            values = batch.column("fingerprint").to_numpy().view(np.uint64)
-            codes = _codes(values)
-            for code in range(SLICES):
-                mask = masks[part ^ code]
-                if not len(mask):
-                    continue
-                own, step = values[codes == code], max(1, VARIANTS_A_BATCH // len(mask))
-                for at in range(0, len(own), step):
-                    some = own[at : at + step]
-                    made = [(some[:, None] ^ mask).ravel(), np.repeat(some, len(mask))]
-                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in made], ["variant", "fingerprint"])
+            every = batch.column("fingerprint").to_numpy().view(np.uint64)
+            for at in range(0, len(every), step):
+                some = every[at : at + step]
+                codes = _codes(some)
+                own = [(some[codes == code], masks[part ^ code]) for code in range(SLICES)]
+                variants = np.concatenate([(values[:, None] ^ mask).ravel() for values, mask in own])
+                sources = np.concatenate([np.repeat(values, len(mask)) for values, mask in own])
+                if len(variants):
+                    yield _by_bucket(variants, sources, bits)
 
     return batches
 
@@ -121,10 +141,10 @@ def _link(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     """Links between fingerprints that meet at a variant, for one partition of variants."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(b.column("variant").to_numpy(), b.column("fingerprint").to_numpy()) for b in source]
+        got = [[b"".join(b.column(c).to_pylist()) for c in ("variants", "fingerprints")] for b in source]
         if not got:
             return
-        variant, value = (np.concatenate(x) for x in zip(*got))
+        variant, value = (np.frombuffer(b"".join(x), np.int64) for x in zip(*got))
         order = np.argsort(variant, kind="stable")
         variant, value = variant[order], value[order]
         follows = np.flatnonzero(variant[1:] == variant[:-1]) + 1
@@ -144,10 +164,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` holds each ``fingerprint`` once.  Of links that would close a circle, some are left out.
     """
+    largest = max(map(len, _masks(max_bits // 2)))
+    bits = max(MIN_BUCKET_BITS, (prints.count() * largest // VARIANTS_A_BUCKET).bit_length())
     links = None
     for part in range(SLICES):
-        variants = prints.mapInArrow(_emit(max_bits // 2, part), "variant long, fingerprint long")
-        found = stored(variants.repartition("variant").mapInArrow(_link(max_bits), "a long, b long"), "simhash")
+        variants = prints.mapInArrow(
+            _emit(max_bits // 2, part, bits), "bucket long, variants binary, fingerprints binary"
+        )
+        found = stored(variants.repartition("bucket").mapInArrow(_link(max_bits), "a long, b long"), "simhash")
         links = found if links is None else links.unionAll(found)
     return links
 
