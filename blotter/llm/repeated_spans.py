@@ -167,7 +167,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     return whole.unionAll(single)
 
 
-def removed_spans(ranges: list[dict], size: int) -> np.ndarray:
+def removed_spans(ranges: list[dict]) -> np.ndarray:
     """Maximal spans ``(start, end)`` that the strings starting in ``ranges`` cover."""
     edges = np.array([(r["first"], r["last"] + LENGTH) for r in ranges], np.int64).reshape(-1, 2)
     edges = edges[np.argsort(edges[:, 0], kind="stable")]
@@ -176,10 +176,20 @@ def removed_spans(ranges: list[dict], size: int) -> np.ndarray:
     return np.stack([edges[new, 0], reach[np.append(new[1:], True)[: len(edges)]]], axis=1)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span without the characters of UTF-8 ``text`` that it only covers in part."""
+    while start < end and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < end < len(text) and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, text_col: str = "text", keep_characters: bool = False) -> DataFrame:
     """``docs`` without ``text_col`` and with ``n_bytes``, ``kept`` (bytes) and ``spans``.
 
-    ``spans`` lists the removed parts of the UTF-8 text from start to end.  Null and short texts
+    ``spans`` lists the removed parts of the UTF-8 text from start to end.  With
+    ``keep_characters`` a character goes whole or not at all, so that ``kept`` is text again.  Null and short texts
     lose nothing.  Texts that occur twice or more are removed whole when they have ``LENGTH`` bytes.
     Ids play no part: null and repeated ones are rows like any other.
     """
@@ -188,7 +198,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in source:
             rows = []
             for key, text, ranges in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "ranges"))):
-                spans = removed_spans(ranges or [], len(text)).tolist()
+                spans = removed_spans(ranges or []).tolist()
+                if keep_characters:
+                    spans = [whole_characters(text, *span) for span in spans]
                 keep = zip([0, *[b for _, b in spans]], [*[a for a, _ in spans], len(text)])
                 kept = b"".join([text[a:b] for a, b in keep])
                 rows.append({"key": key, "n_bytes": len(text), "kept": kept, "spans": [{"start": a, "end": b} for a, b in spans]})
