@@ -82,10 +82,10 @@ def line_hashes(text: Column) -> Column:
 def shared_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, min_spread: float = MIN_SPREAD) -> DataFrame:
     """``(host, line)`` of lines in too many different documents of a host.
 
-    ``lines`` has ``host``, ``line``, ``content`` (a number that copies of a document share) and
-    ``id``.  A line counts once for each content, so the lines of a much copied document are not
-    taken for boilerplate: of the documents that hold a shared line, at least ``min_spread`` must
-    differ in content.
+    ``lines`` has ``host``, ``line``, ``id`` and ``content``, a number for what else the document
+    says, which copies share.  A line counts once for each content, so the lines of a much copied
+    document are not taken for boilerplate: of the documents that hold a shared line, at least
+    ``min_spread`` must differ in content.
     """
     by_content = lines.groupBy("host", "line", "content").agg(F.count("*").alias("rows"))
     return (
@@ -116,9 +116,12 @@ def apply_quality_rules(
     source = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host")
     )
+    # What else the document says: the smallest hash among its other lines.
+    content = F.when(F.col("line") == F.col("least")[0], F.get("least", F.lit(1))).otherwise(F.col("least")[0])
     lines = stored(
         source.select("id", "host", line_hashes(F.col("text")).alias("lines"))
-        .select("id", "host", F.array_min("lines.line").alias("content"), F.inline("lines"))
+        .select("id", "host", F.sort_array(F.array_distinct("lines.line")).alias("least"), F.inline("lines"))
+        .select("id", "host", "line", "n", content.alias("content"))
         .groupBy("id", "host", "line", "content")
         .agg(F.sum("n").alias("n")),
         "quality_rules",
