@@ -91,7 +91,8 @@ def symbols_of(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
     found[ends] = END
     after = np.append(found[1:], END)
     before_word = (found == SPACE) & (after != SPACE) & (after != END)
-    one, two = (np.append(points[k:], np.zeros(k, points.dtype)) for k in (1, 2))
+    padded = np.append(points, np.zeros(2, points.dtype))
+    one, two = padded[1:-1], padded[2:]
     apostrophe = (points == ord("'")) & (found == OTHER)
     short = apostrophe & np.isin(one, [ord(c) for c in "stmd"])
     pairs = [(one == ord(a)) & (two == ord(b)) for a, b in ("re", "ve", "ll")]

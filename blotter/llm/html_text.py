@@ -122,6 +122,12 @@ def content_of(page: Page) -> list[bool]:
             inner[up] += inner[i]
             sums[up] += density[i]
     holders = [i for i in range(count) if not page.skipped[i] and tags[i] not in TEXT_BLOCKS and tags[i] not in INLINE]
+    in_article = [tags[0] in ARTICLES] * count
+    for i in range(1, count):
+        in_article[i] = tags[i] in ARTICLES or in_article[parents[i]]
+    marked = [i for i in holders if in_article[i]]
+    if 2 * sum(chars[i] for i in marked if not in_article[parents[i]]) > chars[0]:
+        holders = marked
     best = max(holders, key=lambda i: (sums[i], -i))
     path = [best]
     while path[-1]:
@@ -159,10 +165,10 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            texts = pa.array([main_text(x.as_py()) for x in batch.column(batch.num_columns - 1)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*batch.schema.names[:-1], text_col])
+            texts = pa.array([main_text(x.as_py()) for x in batch.column("html")], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "text"])
 
-    carried = pages.drop(html_col, text_col)
-    html = F.coalesce(F.col(html_col), F.lit("")).alias("_html")
-    schema = carried.withColumn(text_col, F.lit("")).schema
-    return pages.select(*[F.col(f"`{c}`") for c in carried.columns], html).mapInArrow(batches, schema)
+    carried = F.struct(*[F.col(f"`{c}`") for c in pages.drop(html_col, text_col).columns]).alias("row")
+    rows = pages.select(carried, F.coalesce(html_col, F.lit("")).alias("html"))
+    schema = rows.select("row", F.lit("").alias("text")).schema
+    return rows.mapInArrow(batches, schema).select("row.*", F.col("text").alias(text_col))

@@ -33,7 +33,8 @@ from blotter.plans.common import output_dir
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.cdxj"
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
-SPAN_BYTES = 8 << 20
+SPAN_BYTES = 4 << 20
+SPANS_A_TASK = 2
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # ZIP structures: signature, layout after it, and the number that means "see the ZIP64 field".
@@ -238,8 +239,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
             ("payload", pa.binary()),
         ]
     )
-    places = archives.repartition("path").mapInArrow(spans, "path string, offset long, length long")
-    return places.repartition("path", "offset").mapInArrow(
+    # The rows are tiny but what they name is not, so their number decides how many tasks there are.
+    one_each = archives.repartition(max(1, archives.count()), "path")
+    places = stored(one_each.mapInArrow(spans, "path string, offset long, length long"), "warc")
+    return places.repartition(max(1, places.count() // SPANS_A_TASK), "path", "offset").mapInArrow(
         rows,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
     )
