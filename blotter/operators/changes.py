@@ -15,6 +15,8 @@ latest-by-key rule does not depend on when a change was seen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,17 @@ MERGED_COLUMNS = (
 )
 
 
-def current_snapshot(incidents: DataFrame) -> DataFrame:
+def current_snapshot(incidents: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per incident: its row with the greatest ``updated_on``, all columns unchanged.
 
+    ``columns`` names those wanted besides ``incident_id`` and ``updated_on``; only they are read
+    and shuffled.
+
     Rows equal in ``(incident_id, updated_on)`` are identical, so the maximum of a struct led by
     ``updated_on`` picks the whole latest row.  The aggregation is partial, so re-exports and
     older versions are collapsed before the shuffle.
     """
-    others = [c for c in incidents.columns if c not in ("incident_id", "updated_on")]
+    others = [c for c in columns or incidents.columns if c not in ("incident_id", "updated_on")]
     latest = F.max(F.struct(F.col("updated_on"), *[F.col(c) for c in others])).alias("_latest")
     return (
         incidents.groupBy("incident_id")

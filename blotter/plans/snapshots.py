@@ -36,7 +36,7 @@ CURRENT_INCIDENT_SNAPSHOT_SQL = f"SELECT {', '.join(SNAPSHOT_COLUMNS)} FROM ({SN
 
 def top_blocks_per_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five blocks with most current incidents in each district."""
-    snap = changes.current_snapshot(tables(spark, base_dir).incidents)
+    snap = changes.current_snapshot(tables(spark, base_dir).incidents, ["district", "block"])
     return timeseries.top_blocks_per_district(snap, 5).select(
         "district", "block", "incidents", F.col("rank").cast("int").alias("rank")
     )
@@ -53,7 +53,8 @@ SELECT district, block, incidents, CAST(rank AS INTEGER) AS rank FROM (
 
 def grid_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current incidents and arrests per 0.01-degree grid cell."""
-    return timeseries.grid_hotspots(changes.current_snapshot(tables(spark, base_dir).incidents))
+    snap = changes.current_snapshot(tables(spark, base_dir).incidents, ["latitude", "longitude", "arrest"])
+    return timeseries.grid_hotspots(snap)
 
 
 GRID_HOTSPOTS_SQL = f"""
@@ -67,7 +68,7 @@ GROUP BY 1, 2
 
 def rolling_28_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per district and day: that day's current incidents and those of the 28 days ending on it."""
-    snap = with_event_time(changes.current_snapshot(tables(spark, base_dir).incidents))
+    snap = with_event_time(changes.current_snapshot(tables(spark, base_dir).incidents, ["district", "date_text"]))
     return timeseries.rolling_day_counts(snap, "district", "event_time", 28)
 
 
@@ -148,9 +149,8 @@ WHERE a.last_op IS DISTINCT FROM 'delete'
 def arrest_status_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incidents first recorded without an arrest that the change feed later marks arrested."""
     t = tables(spark, base_dir)
-    snap = changes.current_snapshot(t.incidents)
-    valid, _ = changes.split_valid_changes(changes.distinct_updates(t.updates), snap.select("incident_id"))
-    return changes.arrest_status_changes(snap, valid)
+    snap = changes.current_snapshot(t.incidents, ["arrest", "date_text"])
+    return changes.arrest_status_changes(snap, changes.distinct_updates(t.updates))
 
 
 ARREST_STATUS_CHANGES_SQL = f"""

@@ -1,47 +1,38 @@
 """Structured Streaming jobs over the change feed.
 
-The feed arrives in ``received_at`` order.  A change is *late* when it arrives more than 48
-hours after it happened; that is a property of the row, so late rows are split off by a
-filter and written to a side output, never silently dropped.  On-time rows carry a watermark
-on event time with the same 48-hour delay: a row that arrives on time always has an event time
-above the watermark, so Spark never discards it, and window state older than the watermark is
-evicted, keeping state bounded.
-
-Aggregations run in update mode and each micro-batch's updated rows are written by
-``foreachBatch`` to a folder named after the batch id.  A batch that is replayed after a
-failure overwrites its own folder with the same rows, so together with the checkpoint a
-restart neither loses nor double-counts a change.  The final table keeps, per key, the row
-from the latest batch.
+The stream itself only logs changes: each micro-batch writes its distinct rows, normalised and
+marked late or on time, to a folder named after the batch.  A batch that is replayed after a
+failure overwrites its own folder, and the checkpoint tells which input was read, so stops and
+restarts neither lose nor repeat a change.  There is no watermark and no streaming state: a day
+that is sent again or months late counts like any other, whatever the order of arrival.
+
+Results are built from the log when they are asked for.  Redelivered changes are removed there by
+``update_id``, and the stored snapshot is joined once, not in every micro-batch.  Late changes lie
+in partitions of their own, the late side output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.dates import hours_between, instant_to_ntz, ntz_to_instant
+from blotter.functions.dates import hours_between
 from blotter.functions.text import VALID_OPS, normalise_op
 from blotter.operators import changes
+from blotter.sources.tables import UPDATES_SCHEMA
 
 LATE_HOURS = 48
-WATERMARK = f"{LATE_HOURS} hours"
 
-
-def _epoch_writer(path: str, columns=None):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        out = batch if columns is None else batch.select(*columns)
-        out.withColumn("_epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{path}/epoch={epoch_id}"
-        )
-
-    return write
-
-
-def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    w = stream_writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+LOG_SCHEMA = T.StructType(
+    [
+        *UPDATES_SCHEMA.fields,
+        T.StructField("valid_op", T.BooleanType()),
+        T.StructField("delay_hours", T.DoubleType()),
+        T.StructField("is_late", T.BooleanType()),
+    ]
+)
 
 
 def with_lateness(updates: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
@@ -50,125 +41,66 @@ def with_lateness(updates: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame
     return updates.withColumn("delay_hours", delay).withColumn("is_late", delay > F.lit(float(late_hours)))
 
 
-def deduplicated(updates: DataFrame) -> DataFrame:
-    """Drop redelivered changes (same ``update_id``) within the arrival-time watermark."""
-    return (
-        updates.withColumn("_arrival", ntz_to_instant("received_at"))
-        .withWatermark("_arrival", WATERMARK)
-        .dropDuplicatesWithinWatermark(["update_id"])
-    )
+def start_change_log(updates: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log a stream of changes below ``path``, late ones in partitions of their own."""
 
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        logged = (
+            with_lateness(batch.dropDuplicates(["update_id"]))
+            .withColumn("op", normalise_op("op"))
+            .withColumn("valid_op", F.coalesce(F.col("op").isin(*VALID_OPS), F.lit(False)))
+        )
+        logged.write.mode("overwrite").partitionBy("is_late").parquet(f"{path}/epoch={epoch_id}")
 
-def start_late_updates(updates: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Side output: distinct late changes with their delay, written by the exactly-once file sink."""
-    late = with_lateness(deduplicated(updates)).where(F.col("is_late")).select(
-        "update_id", "incident_id", "change_ts", "received_at", "delay_hours"
-    )
-    return _run(late.writeStream.format("parquet").option("path", out_path), checkpoint, available_now)
-
+    writer = updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    return writer.trigger(**trigger).start()
 
-def _on_time(updates: DataFrame) -> DataFrame:
-    """On-time changes with a watermark on event time, redeliveries dropped within it.
 
-    Late rows are filtered out before the watermark so they never reach a stateful operator.
-    """
-    return (
-        with_lateness(updates)
-        .where(~F.col("is_late"))
-        .withColumn("_event", ntz_to_instant("change_ts"))
-        .withWatermark("_event", WATERMARK)
-        .dropDuplicatesWithinWatermark(["update_id"])
-    )
-
-
-def start_change_counts(updates: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """On-time changes per hour window of event time and normalised op (update mode)."""
-    counts = (
-        _on_time(updates)
-        .groupBy(F.window("_event", "1 hour").alias("w"), normalise_op("op").alias("op"))
-        .agg(F.count(F.lit(1)).alias("changes"))
-        .select(
-            instant_to_ntz(F.col("w.start")).alias("window_start"),
-            instant_to_ntz(F.col("w.end")).alias("window_end"),
-            "op",
-            "changes",
-        )
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(out_path))
-    return _run(writer, checkpoint, available_now)
+def logged_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Every change in the log once; an empty table when nothing has arrived yet."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).option("basePath", path).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    # Copies of a change are equal and so lie on the same side of the late limit.
+    return log.select(*LOG_SCHEMA.names).dropDuplicates(["update_id", "is_late"])
 
 
-def start_arrests_by_district_day(
-    updates: DataFrame, snapshot: DataFrame, out_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """On-time valid upserts with an arrest, per district and day of the change (update mode).
+def late_updates(log: DataFrame) -> DataFrame:
+    """The late side output: changes that arrived too long after they happened."""
+    return log.where("is_late").select("update_id", "incident_id", "change_ts", "received_at", "delay_hours")
 
-    Validity needs the incident to be in the snapshot; the stream is joined to the snapshot's
-    ``(incident_id, district)`` by a stream-static join, which also supplies the district when
-    the change does not carry one.
-    """
-    snap = snapshot.select("incident_id", F.col("district").alias("_snap_district"))
-    valid = (
-        _on_time(updates)
-        .withColumn("op", normalise_op("op"))
-        .where(F.col("op").isin(*VALID_OPS))
-        .join(snap, "incident_id", "inner")
-        .where((F.col("op") == F.lit("upsert")) & F.col("arrest"))
-    )
-    counts = (
-        valid.withColumn("district", F.coalesce(F.col("district"), F.col("_snap_district")))
-        .groupBy(F.window("_event", "1 day").alias("w"), "district")
-        .agg(F.count(F.lit(1)).alias("arrests"))
-        .select("district", F.to_date(instant_to_ntz(F.col("w.start"))).alias("day"), "arrests")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_epoch_writer(out_path))
-    return _run(writer, checkpoint, available_now)
 
-
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema_columns: list[str]) -> DataFrame:
-    """Final table of an update-mode output: per key, the row of the latest micro-batch."""
-    emitted = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.desc("_epoch"))
+def change_counts(log: DataFrame) -> DataFrame:
+    """On-time changes per hour of the change and operation."""
+    hour = F.date_trunc("hour", "change_ts").cast("timestamp_ntz")
     return (
-        emitted.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") == 1)
-        .select(*schema_columns)
+        log.where("NOT is_late")
+        .groupBy(hour.alias("window_start"), "op")
+        .agg(F.count("*").alias("changes"))
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "op", "changes")
     )
 
 
-def start_snapshot_upsert(
-    updates: DataFrame, snapshot: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Merge the change feed into a stored snapshot as it arrives, late changes included.
+def arrests_by_district_day(log: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """On-time arrests of known incidents per district and day of the change.
 
-    Each micro-batch's changes are validated against the snapshot; invalid ones go to a
-    quarantine folder and valid ones are aggregated into a partial change state written to a
-    folder named after the batch.  The merged table is the snapshot with all committed partial
-    states combined (see :func:`merged_snapshot`); because combining keeps the latest change by
-    ``(change_ts, update_id)``, late changes lose to any later change already applied.
+    A change without a district counts for the district that the snapshot has for its incident.
     """
-    ids = snapshot.select("incident_id")
-
-    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        normalised = batch.withColumn("op", normalise_op("op")).withColumn(
-            "valid_op", F.coalesce(F.col("op").isin(*VALID_OPS), F.lit(False))
-        )
-        valid, quarantine = changes.split_valid_changes(normalised, ids)
-        changes.change_state(valid).write.mode("overwrite").parquet(f"{out_dir}/state/epoch={epoch_id}")
-        quarantine.drop("_arrival").write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}")
-
-    writer = deduplicated(updates).writeStream.foreachBatch(merge_batch)
-    return _run(writer, checkpoint, available_now)
-
+    arrests = log.where((F.col("op") == "upsert") & F.col("arrest") & ~F.col("is_late"))
+    known = snapshot.select("incident_id", F.col("district").alias("recorded"))
+    return (
+        arrests.join(known, "incident_id")
+        .groupBy(F.coalesce("district", "recorded").alias("district"), F.to_date("change_ts").alias("day"))
+        .agg(F.count("*").alias("arrests"))
+    )
 
-def merged_snapshot(spark: SparkSession, snapshot: DataFrame, out_dir: str) -> DataFrame:
-    """The snapshot with every partial state written by :func:`start_snapshot_upsert` applied."""
-    from blotter.plans.snapshots import STATE_SCHEMA
 
-    try:
-        states = spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/state")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        states = spark.createDataFrame([], STATE_SCHEMA)
-    return changes.apply_state(snapshot, changes.combine_states(states)).select(*changes.MERGED_COLUMNS)
+def merged_snapshot(log: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The snapshot with all logged changes applied, late ones included, and the quarantine."""
+    valid, quarantine = changes.split_valid_changes(log, snapshot)
+    merged = changes.apply_state(snapshot, changes.change_state(valid))
+    return merged.select(*changes.MERGED_COLUMNS), quarantine
