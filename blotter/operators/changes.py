@@ -92,22 +92,20 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def split_valid_changes(changes: DataFrame, snapshot_ids: DataFrame):
-    """Split normalised changes into valid ones and a quarantine with a ``reason``.
+def judged_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Normalised changes with the ``reason`` for which one can't be applied, null for valid ones.
 
     A change is valid when its op is upsert or delete and its incident is in the snapshot.
-    ``snapshot_ids`` holds one ``incident_id`` column.
     """
-    known = snapshot_ids.select("incident_id").withColumn("_known", F.lit(True))
-    tagged = changes.join(known, "incident_id", "left")
-    reason = (
-        F.when(~F.col("valid_op"), F.lit("unknown_op"))
-        .when(F.col("_known").isNull(), F.lit("unknown_incident"))
-    )
-    tagged = tagged.withColumn("reason", reason).drop("_known")
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    return valid, quarantine
+    known = snapshot.select("incident_id").withColumn("_known", F.lit(True))
+    reason = F.when(~F.col("valid_op"), "unknown_op").when(F.col("_known").isNull(), "unknown_incident")
+    return changes.join(known, "incident_id", "left").withColumn("reason", reason).drop("_known")
+
+
+def split_valid_changes(changes: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid changes, and the others with a ``reason``; both come from one :func:`judged_changes`."""
+    judged = judged_changes(changes, snapshot)
+    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
 def _latest(cond, value_col: str):

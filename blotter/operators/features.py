@@ -8,7 +8,6 @@ learners split on it as a categorical feature.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -42,10 +41,6 @@ def feature_stages():
     return [category_indexer(), feature_assembler()]
 
 
-def fit_features(train: DataFrame) -> PipelineModel:
-    return Pipeline(stages=feature_stages()).fit(train)
-
-
 def dictionary(train: DataFrame) -> DataFrame:
     """``(column, value, frequency, index)`` for both text columns, learned from ``train``.
 

@@ -10,7 +10,7 @@ it stays distributed and exact (equal scores count one half).
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,6 +67,36 @@ def weighted_metrics(confusion: DataFrame) -> DataFrame:
     return confusion.select(*weighted_metrics_columns())
 
 
+def metrics_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """AUC, confusion cells and weighted metrics of rows already counted by score.
+
+    ``counts`` has ``score``, and ``n`` rows of which ``pos`` have label 1; a score over one half
+    predicts 1.  One row per value of ``by``, or one row in all when it is empty.  Equal scores
+    count one half in the AUC, which is null with one label only.
+    """
+    scores = counts.groupBy(*by, "score").agg(F.sum("pos").alias("pos"), (F.sum("n") - F.sum("pos")).alias("neg"))
+    # One row for each distinct score, of which there are as many as keys that were scored by.
+    lower = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(lower), F.lit(0))
+    pairs = F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2))
+    high = F.col("score") > 0.5
+
+    def total(column: str, condition: Column | None = None) -> Column:
+        value = F.col(column) if condition is None else F.when(condition, F.col(column))
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    cells = scores.withColumn("below", below).groupBy(*by).agg(
+        F.try_divide(pairs, F.sum("pos") * F.sum("neg")).alias("auc"),
+        total("pos").alias("n_pos"),
+        total("neg").alias("n_neg"),
+        total("neg", ~high).alias("tn"),
+        total("neg", high).alias("fp"),
+        total("pos", ~high).alias("fn"),
+        total("pos", high).alias("tp"),
+    )
+    return cells.withColumn("n_scored", F.col("n_pos") + F.col("n_neg")).select("*", *weighted_metrics_columns())
+
+
 def roc_auc_value(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
     """Exact area under the ROC curve of ``score`` against a 0/1 ``label``; None with one class."""
     counts = scored.agg(

@@ -72,9 +72,11 @@ def model_input(incidents: DataFrame, fraction: float = 0.05, train_fraction: fl
 
 @dataclass
 class ArrestModelling:
-    """Train/test data of one keyed split, encoded once and shared by every model.
+    """Train/test data of one keyed split, shared by every model.
 
-    ``train`` and ``test`` are persisted (memory, spilling to disk); call :meth:`release` when done.
+    The rows are persisted as they are (memory, spilling to disk) and encoded as they are read; the
+    cache is full before anything is fitted, so that fitting times hold nothing else.  Call
+    :meth:`release` when done.
     """
 
     train_raw: DataFrame
@@ -92,12 +94,13 @@ class ArrestModelling:
         train_raw = split.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
         test_raw = split.where(F.col("split") == "test").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
         labels = train_raw.agg(F.countDistinct("label").alias("k")).first()["k"]
+        test_raw.count()
         if labels < 2:
             raise ValueError("training rows hold a single arrest class; a classifier cannot be fitted")
         indexer = feat.fit_indexer(train_raw)
         assembler = feat.feature_assembler()
-        train = assembler.transform(indexer.transform(train_raw)).persist(StorageLevel.MEMORY_AND_DISK)
-        test = assembler.transform(indexer.transform(test_raw)).persist(StorageLevel.MEMORY_AND_DISK)
+        train = assembler.transform(indexer.transform(train_raw))
+        test = assembler.transform(indexer.transform(test_raw))
         return cls(train_raw, test_raw, indexer, train, test, feat.category_count(indexer))
 
     def fit(self, name: str, gbt_rounds: int = 50):
@@ -123,7 +126,7 @@ class ArrestModelling:
         return m
 
     def release(self) -> None:
-        for df in (self.train, self.test, self.train_raw, self.test_raw):
+        for df in (self.train_raw, self.test_raw):
             df.unpersist()
 
 

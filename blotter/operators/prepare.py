@@ -44,7 +44,3 @@ def drop_incomplete(df: DataFrame, columns=MODEL_INPUT_COLUMNS) -> DataFrame:
 def filter_flag(df: DataFrame, flag_col: str = "arrest") -> DataFrame:
     """Rows whose flag is true; false and null are dropped."""
     return df.where(F.col(flag_col))
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.summaries import flag_count
+from blotter.operators.summaries import flag_count, top_per_group
 from blotter.workspace import ensure_checkpoint_dir
 
 
@@ -110,8 +110,7 @@ def hotspot_rank_by_year(df: DataFrame, k: int = 3) -> DataFrame:
         .groupBy("year", "location_description")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    w = Window.partitionBy("year").orderBy(F.desc("records"), F.asc("location_description"))
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top_per_group(counts, "year", "location_description", "records", k)
 
 
 def top_blocks_per_district(snapshot: DataFrame, k: int = 5) -> DataFrame:
@@ -121,8 +120,7 @@ def top_blocks_per_district(snapshot: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("district", "block")
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
-    w = Window.partitionBy("district").orderBy(F.desc("incidents"), F.asc("block"))
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top_per_group(counts, "district", "block", "incidents", k)
 
 
 def grid_hotspots(snapshot: DataFrame, per_degree: int = 100) -> DataFrame:

@@ -1,34 +1,32 @@
 """Commit log for jobs that can be stopped and restarted.
 
-A resumable job processes its input in units (export files, arrival batches).  Each attempt
-writes its output to a folder of its own; only after every output of the attempt is complete
-does the job append one small record naming the units and the folders.  A unit is done exactly
-when a record names it, so:
-
-* a stop before the record leaves only an unreferenced folder, which readers never see, and
-  the units are redone by the next run into a new folder;
-* a restart reads the log, skips committed units, and neither rereads nor rewrites them;
+A resumable job processes its input in units (export files, arrival batches).  Each attempt writes
+its outputs, and the list of its units, to folders of its own; only then does the job append one
+small record naming the folders.  A unit is done exactly when a record names its list, so:
+
+* a stop before the record leaves only unreferenced folders, which readers never see, and the
+  units are redone by the next run into new ones;
+* a restart leaves out the rows of committed units with one anti-join;
 * a rerun with nothing new appends nothing.
 
-The log is itself a Parquet table of one-row files, appended through Spark's file commit
-protocol, so a record appears whole or not at all.
+How many commits a run takes follows from the number of rows, not of units, and no list of units
+is ever brought to the driver.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("commit_id", T.StringType()),
-        T.StructField("units", T.ArrayType(T.StringType())),
-        T.StructField("outputs", T.MapType(T.StringType(), T.StringType())),
-    ]
+    [T.StructField("commit_id", T.StringType()), T.StructField("outputs", T.MapType(T.StringType(), T.StringType()))]
 )
+UNIT_SCHEMA = T.StructType([T.StructField("unit", T.StringType())])
+ROWS_PER_COMMIT = 1_000_000_000
 
 
 class CommitLog:
@@ -45,29 +43,48 @@ class CommitLog:
                 return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
 
-    def committed_units(self) -> set[str]:
-        """Units already committed; the log holds one short record per commit."""
-        rows = self.records().select(F.explode("units").alias("u")).distinct().collect()
-        return {r["u"] for r in rows}
-
     def output_paths(self, name: str) -> list[str]:
+        """Folders of ``name``, one for each commit."""
         rows = self.records().select(F.col("outputs")[name].alias("p")).where(F.col("p").isNotNull()).collect()
         return sorted({r["p"] for r in rows})
 
-    def new_attempt(self) -> str:
-        """A fresh attempt id; its output folders are invisible until :meth:`commit`."""
-        return uuid.uuid4().hex
-
-    def attempt_path(self, attempt: str, name: str) -> str:
-        return f"{self.root}/{name}/attempt={attempt}"
-
-    def commit(self, attempt: str, units, outputs: dict[str, str]) -> None:
-        record = self.spark.createDataFrame([(attempt, list(units), dict(outputs))], LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
-
     def read_outputs(self, name: str, schema: T.StructType) -> DataFrame:
         """Union of the committed output folders of ``name``."""
         paths = self.output_paths(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        table = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return table.select(*schema.names)
+
+    def pending(self, rows: DataFrame, unit: str, rows_per_commit: int = ROWS_PER_COMMIT) -> Iterator[DataFrame]:
+        """Rows of units not committed yet, in as many parts of whole units as their number asks for."""
+        done = self.read_outputs("units", UNIT_SCHEMA).select(F.col("unit").alias("_unit"))
+        left = rows.join(done, F.col(unit).cast("string") == F.col("_unit"), "left_anti")
+        parts = -(-left.count() // rows_per_commit)
+        for part in range(parts):
+            yield left.where(F.pmod(F.xxhash64(unit), F.lit(parts)) == part)
+
+    def commit(
+        self, part: DataFrame, unit: str, write: Callable[[DataFrame, Callable[[str], str]], list[str]],
+        before_commit: Callable[[], None] | None = None,
+    ) -> None:
+        """Have ``write`` store the outputs of ``part``, then record them with its units.
+
+        ``write`` gets the rows and a function from an output's name to its folder, and returns the
+        names it has written.
+        """
+        attempt = uuid.uuid4().hex
+
+        def folder(name: str) -> str:
+            return f"{self.root}/{name}/attempt={attempt}"
+
+        names = write(part, folder)
+        part.select(F.col(unit).cast("string").alias("unit")).distinct().write.parquet(folder("units"))
+        if before_commit is not None:
+            before_commit()
+        self.record({n: folder(n) for n in [*names, "units"]})
+
+    def record(self, outputs: dict[str, str]) -> None:
+        """Make finished folders visible, all at once."""
+        record = self.spark.createDataFrame([(uuid.uuid4().hex, outputs)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.log_path)

@@ -23,7 +23,7 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "errori
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 

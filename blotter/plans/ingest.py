@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from blotter.plans.commits import CommitLog
+from blotter.plans.commits import ROWS_PER_COMMIT, CommitLog
 from blotter.plans.common import output_dir, tables, write_table
 from blotter.sources import feed
 
@@ -15,11 +15,9 @@ INGEST_COLUMNS = [f.name for f in feed.PARSED_SCHEMA.fields]
 
 
 def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse export lines; write good rows to ``{out_dir}/incidents`` and the rest to quarantine."""
-    classified = feed.classify_lines(lines)
-    good = write_table(feed.typed_records(classified), f"{out_dir}/incidents")
-    bad = write_table(feed.quarantined(classified), f"{out_dir}/quarantine")
-    return good, bad
+    """Parse export lines into one table below ``out_dir``; return its good rows and its quarantine."""
+    stored = write_table(feed.parsed_lines(lines), f"{out_dir}/lines", partition_by=["kind"])
+    return feed.good_records(stored), feed.quarantined(stored)
 
 
 def incident_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,43 +35,30 @@ def resumable_ingest(
     spark: SparkSession,
     lines: DataFrame,
     out_dir: str,
-    files_per_commit: int = 8,
+    rows_per_commit: int = ROWS_PER_COMMIT,
     stop_after_commits: int | None = None,
-    before_commit: Callable[[list], None] | None = None,
+    before_commit: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Ingest export files as units that commit whole, skipping files committed before.
 
-    Each group of files is parsed, its good rows and quarantined lines are written to fresh
-    folders, and only then is one commit record appended naming the files and both folders.
-    A stop at any moment leaves committed files complete and uncommitted ones invisible; the
-    next run redoes only those.  The table is the union of committed folders.
-
-    ``stop_after_commits`` and ``before_commit`` exist to exercise restarts.
+    The lines of all new files are parsed and written in one pass, or in several when they are more
+    than ``rows_per_commit``.  A stop at any moment leaves committed files complete and uncommitted
+    ones invisible; the next run redoes only those.  ``stop_after_commits`` and ``before_commit``
+    exist to exercise restarts.
     """
+
+    def write(part: DataFrame, folder: Callable[[str], str]) -> list[str]:
+        feed.parsed_lines(part).write.partitionBy("kind").parquet(folder("lines"))
+        return ["lines"]
+
     log = CommitLog(spark, out_dir)
-    done = log.committed_units()
-    files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
-    pending = [f for f in files if f not in done]
-    commits = 0
-    for i in range(0, len(pending), files_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        group = pending[i : i + files_per_commit]
-        classified = feed.classify_lines(lines.where(F.col("file_name").isin(group)))
-        attempt = log.new_attempt()
-        good_path = log.attempt_path(attempt, "incidents")
-        bad_path = log.attempt_path(attempt, "quarantine")
-        feed.typed_records(classified).write.parquet(good_path)
-        feed.quarantined(classified).write.parquet(bad_path)
-        if before_commit is not None:
-            before_commit(group)
-        log.commit(attempt, group, {"incidents": good_path, "quarantine": bad_path})
-        commits += 1
-    return log.read_outputs("incidents", feed.PARSED_SCHEMA)
+    for part in islice(log.pending(lines, "file_name", rows_per_commit), stop_after_commits):
+        log.commit(part, "file_name", write, before_commit)
+    return feed.good_records(log.read_outputs("lines", feed.STORED_SCHEMA))
 
 
 def committed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return CommitLog(spark, out_dir).read_outputs("quarantine", feed.QUARANTINE_SCHEMA)
+    return feed.quarantined(CommitLog(spark, out_dir).read_outputs("lines", feed.STORED_SCHEMA))
 
 
 def feed_ingest_resume(spark: SparkSession, base_dir: str) -> DataFrame:

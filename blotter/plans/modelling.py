@@ -8,6 +8,8 @@ unseen in training are not scored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,24 +160,58 @@ FROM ({ENCODED_TRAIN_SQL})
 """
 
 
+SCORERS = (("category", "primary_type"), ("domestic", "domestic_str"), ("district", "district"))
+
+
+def _label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows ``n`` and arrests ``pos`` of both splits by all keys that the stand-in scorers use.
+
+    That is all they depend on: the table has some thousand rows, however many incidents there are.
+    """
+    keys = [key for _, key in SCORERS]
+    counts = split_rows(spark, base_dir).groupBy("split", *keys).agg(F.count("*").alias("n"), F.sum("label").alias("pos"))
+    return write_table(counts, output_dir(spark, "label_counts"))
+
+
+def _scored(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """``rows`` scored by the training mean label of ``key``, or by the overall mean where it is new.
+
+    Rows with a category or domestic text that training rows lack are left out.
+    """
+    train = counts.where("split = 'train'")
+    mean = F.sum("pos") / F.sum("n")
+    means = train.groupBy(F.col(key).alias("_key")).agg(mean.alias("_mean"))
+    for column in ("primary_type", "domestic_str"):
+        rows = rows.join(train.select(column).distinct(), column, "left_semi")
+    return rows.join(means, rows[key] == means["_key"], "left").withColumn(
+        "score", F.coalesce(F.col("_mean"), train.agg(mean).scalar())
+    )
+
+
 def category_rate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stand-in scorer: each test row scored by its category's mean training label."""
-    train, _, test = _encoded(spark, base_dir)
-    return _scores_by(train, test, "primary_type").select(
-        "incident_id", "updated_on", "primary_type", "label", "score", "prediction"
+    _, test = _train_test(spark, base_dir)
+    prediction = F.when(F.col("score") > 0.5, 1.0).otherwise(0.0).alias("prediction")
+    return _scored(test, _label_counts(spark, base_dir), "primary_type").select(
+        "incident_id", "updated_on", "primary_type", "label", "score", prediction
     )
 
 
-def _scores_by(train: DataFrame, test: DataFrame, key: str) -> DataFrame:
-    """Test rows scored by the training mean label of ``key``, falling back to the overall mean."""
-    means = train.groupBy(key).agg(F.avg("label").alias("_mean")).withColumnRenamed(key, "_key")
-    overall = train.agg(F.avg("label")).scalar()
-    scored = test.join(means, test[key] == means["_key"], "left").withColumn(
-        "score", F.coalesce(F.col("_mean"), overall)
-    )
-    return scored.withColumn(
-        "prediction", F.when(F.col("score") > F.lit(0.5), F.lit(1.0)).otherwise(F.lit(0.0))
-    ).drop("_key", "_mean")
+def _scorer_metrics(spark: SparkSession, base_dir: str, scorers=SCORERS) -> DataFrame:
+    """Metrics of each scorer on the test rows, from one aggregation of the incidents."""
+    counts = _label_counts(spark, base_dir)
+    parts = [
+        _scored(counts.where("split = 'test'"), counts, key).select(
+            F.lit(name).alias("scorer"), F.lit(i).alias("position"), "score", "n", "pos"
+        )
+        for i, (name, key) in enumerate(scorers, start=1)
+    ]
+    return metrics.metrics_of_counts(reduce(DataFrame.unionAll, parts), ["scorer", "position"])
+
+
+def _category_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    counts = _label_counts(spark, base_dir)
+    return metrics.metrics_of_counts(_scored(counts.where("split = 'test'"), counts, "primary_type"), [])
 
 
 def _scores_sql(key: str) -> str:
@@ -195,7 +231,7 @@ FROM ({_scores_sql('primary_type')})
 
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact ROC AUC of the category-rate scores against the arrest label."""
-    return metrics.roc_auc(category_rate_scores(spark, base_dir), "score", "label")
+    return _category_metrics(spark, base_dir).select("auc", "n_pos", "n_neg")
 
 
 def _auc_sql(scored_sql: str) -> str:
@@ -216,7 +252,7 @@ ROC_AUC_SQL = _auc_sql(CATEGORY_RATE_SCORES_SQL)
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of category-rate scored rows by true label and prediction."""
-    return metrics.confusion_counts(category_rate_scores(spark, base_dir))
+    return _category_metrics(spark, base_dir).select("tn", "fp", "fn", "tp", "n_scored")
 
 
 def _confusion_sql(scored_sql: str) -> str:
@@ -235,7 +271,9 @@ CONFUSION_MATRIX_SQL = _confusion_sql(CATEGORY_RATE_SCORES_SQL)
 
 def weighted_classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and class-weighted F1, precision and recall of the category-rate predictions."""
-    return metrics.weighted_metrics(confusion_matrix(spark, base_dir))
+    return _category_metrics(spark, base_dir).select(
+        "accuracy", "weighted_f1", "weighted_precision", "weighted_recall"
+    )
 
 
 def _weighted_sql(confusion_sql: str) -> str:
@@ -259,30 +297,11 @@ def _weighted_sql(confusion_sql: str) -> str:
 
 WEIGHTED_CLASSIFICATION_METRICS_SQL = _weighted_sql(CONFUSION_MATRIX_SQL)
 
-SCORERS = (("category", "primary_type"), ("domestic", "domestic_str"), ("district", "district"))
-
-
 def baseline_scorer_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category, domestic and district mean-label scorers compared on the same test rows."""
-    train, _, test = _encoded(spark, base_dir)
-    rows = None
-    for position, (name, key) in enumerate(SCORERS, start=1):
-        scored = _scores_by(train, test, key)
-        auc = metrics.roc_auc_value(scored, "score", "label")
-        m = (
-            metrics.confusion_counts(scored)
-            .select("*", *metrics.weighted_metrics_columns())
-            .select(
-                F.lit(name).alias("scorer"),
-                F.lit(position).alias("position"),
-                "n_scored",
-                F.lit(auc).cast("double").alias("auc"),
-                "weighted_f1",
-                "tn", "fp", "fn", "tp",
-            )
-        )
-        rows = m if rows is None else rows.unionByName(m)
-    return rows
+    return _scorer_metrics(spark, base_dir).select(
+        "scorer", "position", "n_scored", "auc", "weighted_f1", "tn", "fp", "fn", "tp"
+    )
 
 
 def _scorer_row_sql(name: str, position: int, key: str) -> str:
@@ -410,7 +429,9 @@ def _scored_test_rows(m: models.ArrestModelling) -> DataFrame:
 def score_test_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-row class-1 probability and prediction of each fitted model on the test rows."""
     m = _modelling(spark, base_dir)
-    return _scored_test_rows(m).drop("primary_type")
+    scores = write_table(_scored_test_rows(m).drop("primary_type"), output_dir(spark, "test_scores"))
+    m.release()
+    return scores
 
 
 def forest_feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -435,7 +456,7 @@ def predicted_vs_actual_by_type(spark: SparkSession, base_dir: str) -> DataFrame
     The scored test rows carry their category, so this is one aggregation over them.
     """
     m = _modelling(spark, base_dir)
-    return (
+    rates = (
         _scored_test_rows(m)
         .groupBy("model", "primary_type")
         .agg(
@@ -444,6 +465,9 @@ def predicted_vs_actual_by_type(spark: SparkSession, base_dir: str) -> DataFrame
             F.avg("probability").alias("predicted_rate"),
         )
     )
+    rates = write_table(rates, output_dir(spark, "predicted_vs_actual"))
+    m.release()
+    return rates
 
 
 GBT_ROUND_CHECKPOINTS = (10, 20, 30, 40, 50)

@@ -20,10 +20,10 @@ PREPARED_COLUMNS = (
 def write_prepared(df: DataFrame, path: str) -> DataFrame:
     """Write prepared incidents partitioned by year (null year in its own partition).
 
-    Rows are not shuffled by year before the write: each task writes its own rows into the
-    year folders, so a year holding most of the data does not become one huge task.
+    Rows are first gathered by year in parts of about equal size: small years share a task, and
+    large ones are split, so the number of files follows the amount of data.
     """
-    return write_table(df.select(*PREPARED_COLUMNS), path, partition_by=["year"])
+    return write_table(df.select(*PREPARED_COLUMNS).hint("rebalance", "year"), path, partition_by=["year"])
 
 
 def prepare_incidents(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

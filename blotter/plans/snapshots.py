@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import changes, timeseries
 from blotter.operators.prepare import with_event_time
-from blotter.plans.commits import CommitLog
+from blotter.plans.commits import ROWS_PER_COMMIT, CommitLog
+from blotter.sources.tables import UPDATES_SCHEMA
 from blotter.plans.common import EVENT_TIME_SQL, output_dir, tables, write_table
 
 SNAPSHOT_COLUMNS = list(changes.INCIDENT_COLUMNS_IN_SNAPSHOT)
@@ -106,10 +108,11 @@ WHERE u.valid_op AND u.incident_id IN (SELECT incident_id FROM incidents)
 def merge_into_snapshot(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Batch merge of the whole change feed; writes the merged snapshot and the quarantine."""
     t = tables(spark, base_dir)
-    snap = build_snapshot(spark, base_dir, f"{out_dir}/snapshot")
-    merged, quarantine = changes.merge_updates(snap, t.updates)
-    quarantined = write_table(quarantine, f"{out_dir}/quarantine")
-    return write_table(merged, f"{out_dir}/merged"), quarantined
+    snap = write_table(changes.current_snapshot(t.incidents, changes.CHANGE_FIELDS), f"{out_dir}/snapshot")
+    judged = changes.judged_changes(changes.distinct_updates(t.updates), snap)
+    judged = write_table(judged, f"{out_dir}/changes")
+    merged = changes.apply_state(snap, changes.change_state(judged.where("reason IS NULL")))
+    return write_table(merged, f"{out_dir}/merged"), judged.where("reason IS NOT NULL")
 
 
 def apply_incident_updates(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -215,65 +218,58 @@ STATE_SCHEMA = T.StructType(
 )
 
 
+QUARANTINE_SCHEMA = T.StructType([*UPDATES_SCHEMA.fields, T.StructField("valid_op", T.BooleanType()), T.StructField("reason", T.StringType())])
+
+
 def incremental_merge(
     spark: SparkSession,
     base_dir: str,
     out_dir: str,
-    batches_per_commit: int = 64,
+    rows_per_commit: int = ROWS_PER_COMMIT,
     stop_after_commits: int | None = None,
-    before_commit: Callable[[list], None] | None = None,
+    before_commit: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Apply the change feed batch by batch to a stored snapshot, resumably.
+    """Apply new arrival batches of the change feed to a stored snapshot, resumably.
 
-    The snapshot is stored once (its own commit).  Then arrival batches are taken in ascending
-    ``batch_id`` order, a group of up to ``batches_per_commit`` at a time; each group's valid
-    changes are aggregated into a partial change state, written to a fresh folder and committed
-    with the list of its batches.  A restart skips committed batches.  Because combining states
-    keeps the latest change per field by ``(change_ts, update_id)``, a late change with an
-    earlier ``change_ts`` than one already applied loses to it, exactly as in the batch merge.
+    The snapshot is stored by the first run.  The changes of all new batches are checked in one
+    pass, or in several when they are more than ``rows_per_commit``: valid ones are aggregated into
+    a partial change state, the others go to the quarantine, and both are committed with the list of
+    batches.  Because combining states keeps the latest change per field by
+    ``(change_ts, update_id)``, a late change loses to any later one, as in the batch merge.
 
-    ``stop_after_commits`` ends the run early and ``before_commit`` is called with the batch ids
-    just before each commit; both exist to exercise restarts.
+    ``stop_after_commits`` ends the run early and ``before_commit`` is called just before each
+    commit; both exist to exercise restarts.
     """
     log = CommitLog(spark, out_dir)
     t = tables(spark, base_dir)
-    done = log.committed_units()
-    commits = 0
-
-    if "snapshot" not in done:
-        attempt = log.new_attempt()
-        path = log.attempt_path(attempt, "snapshot")
-        changes.current_snapshot(t.incidents).write.parquet(path)
-        log.commit(attempt, ["snapshot"], {"snapshot": path})
-        commits += 1
-    snap_path = log.output_paths("snapshot")[0]
-    snapshot = spark.read.parquet(snap_path)
-
-    batch_ids = sorted(
-        r["batch_id"] for r in t.updates.select("batch_id").distinct().collect()
-    )
-    pending = [b for b in batch_ids if f"batch={b}" not in done]
-    ids = snapshot.select("incident_id")
-    for i in range(0, len(pending), batches_per_commit):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        group = pending[i : i + batches_per_commit]
-        updates = t.updates.where(F.col("batch_id").isin(group))
-        valid, _ = changes.split_valid_changes(changes.distinct_updates(updates), ids)
-        attempt = log.new_attempt()
-        path = log.attempt_path(attempt, "state")
-        changes.change_state(valid).write.parquet(path)
-        if before_commit is not None:
-            before_commit(group)
-        log.commit(attempt, [f"batch={b}" for b in group], {"state": path})
-        commits += 1
+    current = changes.current_snapshot(t.incidents, changes.CHANGE_FIELDS)
+    if not log.output_paths("snapshot"):
+        path = f"{out_dir}/snapshot/{uuid.uuid4().hex}"
+        write_table(current, path)
+        log.record({"snapshot": path})
+    snapshot = log.read_outputs("snapshot", current.schema)
+
+    def write(part: DataFrame, folder: Callable[[str], str]) -> list[str]:
+        judged = changes.judged_changes(changes.distinct_updates(part), snapshot)
+        judged.write.parquet(folder("judged"))
+        stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(folder("judged"))
+        changes.change_state(stored.where("reason IS NULL")).write.parquet(folder("state"))
+        return ["state", "judged"]
+
+    for part in islice(log.pending(t.updates, "batch_id", rows_per_commit), stop_after_commits):
+        log.commit(part, "batch_id", write, before_commit)
 
     state = changes.combine_states(log.read_outputs("state", STATE_SCHEMA))
     return changes.apply_state(snapshot, state).select(*changes.MERGED_COLUMNS)
 
 
+def merge_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Changes that :func:`incremental_merge` did not apply, each with its ``reason``."""
+    return CommitLog(spark, out_dir).read_outputs("judged", QUARANTINE_SCHEMA).where("reason IS NOT NULL")
+
+
 def incremental_update_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change feed applied one arrival batch group at a time to a stored snapshot, then merged."""
+    """New arrival batches of the change feed applied to a stored snapshot."""
     out_dir = output_dir(spark, "incremental_update_merge")
     merged = incremental_merge(spark, base_dir, out_dir)
     return write_table(merged, f"{out_dir}/merged")

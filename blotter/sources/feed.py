@@ -32,10 +32,10 @@ FIELD_COLUMNS = (
 )
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-FLAG_PATTERN = r"^(?i:true|false)$"
+RECORD_PATTERN = rf"^{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+FLAG_PATTERN = r"^(?i:true|false)\z"
 
 _TEXT_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(EXPORT_FIELDS))])
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -73,6 +73,9 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+# Good records and the quarantine as one table, partitioned by ``kind``.
+STORED_SCHEMA = T.StructType([*PARSED_SCHEMA.fields, *QUARANTINE_SCHEMA.fields[2:], T.StructField("kind", T.StringType())])
+
 
 def _empty_to_null(c: Column) -> Column:
     return F.when(c != F.lit(""), c)
@@ -96,7 +99,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields come out of ``inline``, a generator, so each line is split once however many checks
     read its fields.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.from_csv(F.col("text"), _TEXT_SCHEMA.simpleString(), _CSV_OPTIONS)
     split = lines.withColumn("text", text).select(
         "file_name", "line_no", "line", "text",
@@ -139,33 +142,43 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(classified: DataFrame) -> DataFrame:
-    """Good lines as typed, prepared incident rows (event time, hour, label, domestic text)."""
-    good = classified.where(F.col("kind") == "good")
-    typed = good.select(
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line but headers once: ``kind``, typed incident columns, the original text and ``reason``.
+
+    Incident columns mean something where ``kind`` is good; lines of any other kind are the
+    quarantine.
+    """
+    typed = classify_lines(lines).where(F.col("kind") != "header").select(
+        "kind",
         "file_name",
         "line_no",
-        F.col("incident_id").cast("bigint").alias("incident_id"),
+        F.col("incident_id").try_cast("bigint").alias("incident_id"),
         *FIELD_COLUMNS[1:8],
         *[(F.lower(F.col(c)) == F.lit("true")).alias(c) for c in FLAG_FIELDS],
-        *[F.col(c).cast("int").alias(c) for c in ("beat", "district", "ward", "community_area")],
+        *[F.col(c).try_cast("int").alias(c) for c in ("beat", "district", "ward", "community_area")],
         "fbi_code",
-        F.col("year").cast("int").alias("year"),
-        *[F.col(c).cast("double").alias(c) for c in DECIMAL_FIELDS],
+        F.col("year").try_cast("int").alias("year"),
+        *[F.col(c).try_cast("double").alias(c) for c in DECIMAL_FIELDS],
+        F.when(F.col("kind") != "good", F.col("line")).alias("line"),
+        "reason",
     )
     return (
         typed.withColumn("event_time", parse_event_time("date_text"))
         .withColumn("hour", F.hour("event_time"))
         .withColumn("label", F.col("arrest").cast("int"))
         .withColumn("domestic_str", F.col("domestic").cast("string"))
+        .select(*STORED_SCHEMA.names)
     )
 
 
-def quarantined(classified: DataFrame) -> DataFrame:
+def good_records(stored: DataFrame) -> DataFrame:
+    """Prepared incident rows of stored :func:`parsed_lines`."""
+    return stored.where(F.col("kind") == "good").select(*PARSED_SCHEMA.names)
+
+
+def quarantined(stored: DataFrame) -> DataFrame:
     """Empty and bad lines with file name, line number, original text and reason."""
-    return classified.where(F.col("kind").isin("empty", "bad")).select(
-        "file_name", "line_no", "line", "reason"
-    )
+    return stored.where(F.col("kind") != "good").select(*QUARANTINE_SCHEMA.names)
 
 
 def file_audit(classified: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Streaming ingest of export files as they land.
 
-Each micro-batch holds whole files (the source lists a file at a time); it is parsed with the
-same rules as the batch ingest and its good rows and quarantined lines are written to folders
-named after the batch id.  A replayed batch overwrites its own folders with the same rows, and
-the checkpoint records which files were consumed, so stops and restarts neither lose nor
-repeat a line.
+Each micro-batch is parsed once, with the same rules as the batch ingest, into a folder named after
+the batch id that holds good rows and quarantined lines apart.  A replayed batch overwrites its own
+folder with the same rows, and the checkpoint records which files were consumed, so stops and
+restarts neither lose nor repeat a line.
 """
 
 from __future__ import annotations
@@ -19,9 +18,8 @@ def start_feed_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available
     """Parse a stream of ``(file_name, line_no, line)`` rows into the prepared incident table."""
 
     def ingest_batch(batch: DataFrame, epoch_id: int) -> None:
-        classified = feed.classify_lines(batch.select("file_name", "line_no", "line"))
-        feed.typed_records(classified).write.mode("overwrite").parquet(f"{out_dir}/incidents/epoch={epoch_id}")
-        feed.quarantined(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}")
+        parsed = feed.parsed_lines(batch.select("file_name", "line_no", "line"))
+        parsed.write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/epoch={epoch_id}")
 
     w = lines.writeStream.foreachBatch(ingest_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -31,8 +29,9 @@ def start_feed_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The prepared incident table written so far by :func:`start_feed_ingest`."""
     try:
-        return spark.read.schema(feed.PARSED_SCHEMA).parquet(f"{out_dir}/incidents")
+        stored = spark.read.schema(feed.STORED_SCHEMA).parquet(out_dir)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return spark.createDataFrame([], feed.PARSED_SCHEMA)
+        stored = spark.createDataFrame([], feed.STORED_SCHEMA)
+    return feed.good_records(stored)

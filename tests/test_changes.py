@@ -22,14 +22,14 @@ def test_incremental_with_restarts_equals_batch(spark, scratch_dir):
     class Stop(Exception):
         pass
 
-    def crash(group):
-        raise Stop(group)
+    def crash():
+        raise Stop
 
-    snapshots.incremental_merge(spark, base, target, batches_per_commit=100, stop_after_commits=2)
+    snapshots.incremental_merge(spark, base, target, rows_per_commit=100, stop_after_commits=2)
     with pytest.raises(Stop):
-        snapshots.incremental_merge(spark, base, target, batches_per_commit=100, before_commit=crash)
-    resumed = snapshots.incremental_merge(spark, base, target, batches_per_commit=100)
-    rerun = snapshots.incremental_merge(spark, base, target, batches_per_commit=100)
+        snapshots.incremental_merge(spark, base, target, rows_per_commit=100, before_commit=crash)
+    resumed = snapshots.incremental_merge(spark, base, target, rows_per_commit=100)
+    rerun = snapshots.incremental_merge(spark, base, target, rows_per_commit=100)
     assert _sorted(resumed) == _sorted(batch) == _sorted(rerun)
 
 

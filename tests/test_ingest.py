@@ -12,7 +12,7 @@ from helpers import data_dir
 
 INT = re.compile(r"^-?[0-9]+$")
 DEC = re.compile(r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$")
-STRUCT = re.compile(feed.RECORD_PATTERN)
+STRUCT = re.compile(feed.RECORD_PATTERN.replace(r"\z", r"\Z"))
 
 
 def _brute_force(rows):
@@ -85,21 +85,21 @@ def _key_rows(df):
 
 def test_resume_equals_uninterrupted(spark, scratch_dir):
     lines = read_table(spark, data_dir("sf0.1"), "feed_lines")
-    once = ingest.resumable_ingest(spark, lines, scratch_dir + "/once", files_per_commit=4)
+    once = ingest.resumable_ingest(spark, lines, scratch_dir + "/once")
     target = scratch_dir + "/resumed"
 
     class Stop(Exception):
         pass
 
-    def crash(group):
-        raise Stop(group)
+    def crash():
+        raise Stop
 
-    # first run commits one group and stops; second crashes after writing but before committing
-    ingest.resumable_ingest(spark, lines, target, files_per_commit=4, stop_after_commits=1)
+    # first run commits a part and stops; second crashes after writing but before committing
+    ingest.resumable_ingest(spark, lines, target, rows_per_commit=lines.count() // 3, stop_after_commits=1)
     with pytest.raises(Stop):
-        ingest.resumable_ingest(spark, lines, target, files_per_commit=4, before_commit=crash)
-    final = ingest.resumable_ingest(spark, lines, target, files_per_commit=4)
-    again = ingest.resumable_ingest(spark, lines, target, files_per_commit=4)
+        ingest.resumable_ingest(spark, lines, target, rows_per_commit=lines.count() // 3, before_commit=crash)
+    final = ingest.resumable_ingest(spark, lines, target, rows_per_commit=lines.count() // 3)
+    again = ingest.resumable_ingest(spark, lines, target, rows_per_commit=lines.count() // 3)
     assert _key_rows(final) == _key_rows(once) == _key_rows(again)
     assert final.count() == final.select("file_name", "line_no").distinct().count()
     q = ingest.committed_quarantine(spark, target)
