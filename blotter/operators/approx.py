@@ -1,7 +1,7 @@
 """Bounded-memory approximate aggregates: distinct counts, quantiles and heavy hitters.
 
 Each runs as an ordinary partial/final aggregation whose per-group buffer has a fixed size
-(HyperLogLog++ registers, a quantile summary, a frequent-items sketch), so memory does not
+(a theta sketch, a quantile summary, a frequent-items sketch), so memory does not
 grow with the number of rows and a hot group costs the same as a small one.
 """
 
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import hours_between
 
-# HyperLogLog++ relative standard deviation; 0.5% keeps estimates well within 5%, and the
-# 2^16 registers keep small sets (below 20 values) exact in practice through linear counting.
-DISTINCT_RSD = 0.005
+# A sketch that keeps up to 2^14 hashes of a group: exact below that, within 2.5% above it.
+DISTINCT_SKETCH_BITS = 14
 
 # Quantile-summary accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -23,9 +22,10 @@ QUANTILE_ACCURACY = 10_000
 TOP_K_TRACKED = 10_000
 
 
-def approx_distinct_by(df: DataFrame, group: str, value: str, alias: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_by(df: DataFrame, group: str, value: str, alias: str, bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Estimated distinct non-null ``value`` per ``group`` (null group included)."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(alias))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(value, bits))
+    return df.groupBy(group).agg(F.coalesce(estimate, F.lit(0)).cast("long").alias(alias))
 
 
 def lag_quantiles(prepared: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

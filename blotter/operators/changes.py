@@ -133,18 +133,18 @@ def combine_states(states: DataFrame) -> DataFrame:
     )
 
 
-def apply_state(snapshot: DataFrame, state: DataFrame) -> DataFrame:
+def apply_state(snapshot: DataFrame, state: DataFrame, carried: Sequence[str] = ("updated_on",)) -> DataFrame:
     """Merged snapshot: drop incidents whose last change is a delete, overlay upserted fields.
 
     Incidents in the state but not in the snapshot are ignored.  Both sides are keyed by
     ``incident_id``; the snapshot keeps its size, so this is a plain equi-join that Spark can
-    run as a shuffle join partitioned on the key.
+    run as a shuffle join partitioned on the key.  Columns named in ``carried`` stay as they are.
     """
-    s = snapshot.select("incident_id", "updated_on", *CHANGE_FIELDS)
+    s = snapshot.select("incident_id", *carried, *CHANGE_FIELDS)
     joined = s.join(state, "incident_id", "left")
     return joined.where(~F.coalesce(F.col("last_change.v"), F.lit(False))).select(
         "incident_id",
-        "updated_on",
+        *carried,
         *[F.coalesce(F.col(f"last_{f}.v"), F.col(f)).alias(f) for f in CHANGE_FIELDS],
         F.coalesce(F.col("n_changes"), F.lit(0)).cast("bigint").alias("changes"),
         F.col("last_change.change_ts").alias("last_change_ts"),

@@ -61,10 +61,12 @@ def class1_probability(df: DataFrame, probability_col: str = "probability") -> D
     )
 
 
-def model_input(incidents: DataFrame, fraction: float = 0.05, train_fraction: float = 0.8, seed: int = SEED) -> DataFrame:
-    """Prepared, complete, sampled rows with their ``split``; the columns the model path needs."""
+def model_input(
+    incidents: DataFrame, fraction: float = 0.05, train_fraction: float = 0.8, seed: int = SEED, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Prepared, complete, sampled rows with their ``split``; the columns the model path needs, and ``extra``."""
     prepared = prepare_incidents(incidents).select(
-        "incident_id", "updated_on", "primary_type", "district", "hour", "domestic_str", "label"
+        "incident_id", "updated_on", "primary_type", "district", "hour", "domestic_str", "label", *extra
     )
     complete = drop_incomplete(prepared)
     return keyed_split(keyed_sample(complete, fraction, seed), train_fraction, seed)
@@ -89,8 +91,11 @@ class ArrestModelling:
     fit_seconds: dict = field(default_factory=dict)
 
     @classmethod
-    def from_incidents(cls, incidents: DataFrame, fraction: float = 0.05, train_fraction: float = 0.8, seed: int = SEED):
-        split = model_input(incidents, fraction, train_fraction, seed)
+    def from_incidents(
+        cls, incidents: DataFrame, fraction: float = 0.05, train_fraction: float = 0.8, seed: int = SEED,
+        extra: tuple[str, ...] = (),
+    ):
+        split = model_input(incidents, fraction, train_fraction, seed, extra)
         train_raw = split.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
         test_raw = split.where(F.col("split") == "test").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
         labels = train_raw.agg(F.countDistinct("label").alias("k")).first()["k"]
@@ -224,20 +229,16 @@ def fit_scoring_pipeline(train_raw: DataFrame, n_categories: int, name: str = "g
     return Pipeline(stages=stages).fit(train_raw)
 
 
+def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``probability`` and ``prediction``, where all inputs are present and known to the model."""
+    complete = rows.dropna(subset=["hour", "district", "primary_type", "domestic_str"])
+    scored = class1_probability(model.transform(complete).drop("prediction"))
+    return scored.select(*rows.columns, "probability", F.col("prediction").cast("int").alias("prediction"))
+
+
 def score_with_pipeline(model: PipelineModel, prepared: DataFrame, name: str) -> DataFrame:
     """Score distinct incident versions whose model inputs are present and whose category was seen."""
-    rows = prepared.where(
-        F.col("hour").isNotNull()
-        & F.col("district").isNotNull()
-        & F.col("primary_type").isNotNull()
-        & F.col("domestic_str").isNotNull()
-    ).select("incident_id", "updated_on", "hour", "district", "primary_type", "domestic_str")
-    rows = rows.dropDuplicates(["incident_id", "updated_on"])
-    scored = class1_probability(model.transform(rows).drop("prediction"))
-    return scored.select(
-        "incident_id",
-        "updated_on",
-        "probability",
-        F.col("prediction").cast("int").alias("prediction"),
-        F.lit(name).alias("model"),
+    rows = prepared.select("incident_id", "updated_on", "hour", "district", "primary_type", "domestic_str")
+    return score_rows(model, rows.dropDuplicates(["incident_id", "updated_on"])).select(
+        "incident_id", "updated_on", "probability", "prediction", F.lit(name).alias("model")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from blotter.operators import features as feat
 from blotter.operators import metrics, models, sampling
 from blotter.operators.prepare import drop_incomplete, prepare_incidents
 from blotter.plans.common import PREPARED_SQL, keyed_hash_sql, output_dir, tables, write_table
+from blotter.plans.ingest import ingest_lines
 
 MODEL_COLUMNS = ("incident_id", "updated_on", "primary_type", "district", "hour", "domestic_str", "label")
 
@@ -492,27 +494,72 @@ def native_sample_and_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return sampling.native_sample_and_split(complete_rows(spark, base_dir), 0.05, (0.8, 0.2), 42)
 
 
-def scoring_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Fit the boosted-trees pipeline, save it, load it back and score every incident version.
-
-    Writes ``{out_dir}/model`` and ``{out_dir}/scores`` and returns the stored scores.
-    """
-    from pyspark.ml import PipelineModel
-
+def save_scoring_model(spark: SparkSession, base_dir: str, path: str) -> str:
+    """Fit the boosted-trees pipeline with its dictionaries on the training rows and save it."""
     train, _ = _train_test(spark, base_dir)
     train = train.persist()
     n_categories = feat.category_count(feat.fit_indexer(train))
-    fitted = models.fit_scoring_pipeline(train, n_categories, "gbt")
-    model_path = f"{out_dir}/model"
-    fitted.write().save(model_path)
-    loaded = PipelineModel.load(model_path)
-    prepared = prepare_incidents(tables(spark, base_dir).incidents)
-    scores = models.score_with_pipeline(loaded, prepared, "gbt")
-    out = write_table(scores, f"{out_dir}/scores")
+    models.fit_scoring_pipeline(train, n_categories, "gbt").write().save(path)
     train.unpersist()
-    return out
+    return path
+
+
+def scoring_job(spark: SparkSession, base_dir: str, out_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every incident version with a saved model and store the scores below ``out_dir``.
+
+    Without ``model_path`` a model is fitted and saved there first.
+    """
+    model = PipelineModel.load(model_path or save_scoring_model(spark, base_dir, f"{out_dir}/model"))
+    prepared = prepare_incidents(tables(spark, base_dir).incidents)
+    return write_table(models.score_with_pipeline(model, prepared, "gbt"), f"{out_dir}/scores")
 
 
 def arrest_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrest probability of every exported incident version from the saved boosted-trees model."""
     return scoring_job(spark, base_dir, output_dir(spark, "arrest_scoring"))
+
+
+def score_new_exports(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Arrest probability of every good line in the export files, from a model saved by an earlier run.
+
+    Only when there is none, and so no ``model_path``, is a model fitted and saved beforehand.
+    """
+    out_dir = output_dir(spark, "new_export_scores")
+    model = PipelineModel.load(model_path or save_scoring_model(spark, base_dir, f"{out_dir}/model"))
+    good, _ = ingest_lines(tables(spark, base_dir).feed_lines, out_dir)
+    rows = good.select("file_name", "line_no", "incident_id", "hour", "district", "primary_type", "domestic_str")
+    scores = models.score_rows(model, rows).select("file_name", "line_no", "incident_id", "probability", "prediction")
+    return write_table(scores, f"{out_dir}/scores")
+
+
+def model_scores_by_district(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Mean predicted probability against the actual arrest rate per district, to watch the deployed model."""
+    path = model_path or save_scoring_model(spark, base_dir, output_dir(spark, "district_scores") + "/model")
+    versions = prepare_incidents(tables(spark, base_dir).incidents).select(
+        "incident_id", "updated_on", "hour", "district", "primary_type", "domestic_str", "arrest"
+    )
+    scored = models.score_rows(PipelineModel.load(path), versions.dropDuplicates(["incident_id", "updated_on"]))
+    return scored.groupBy("district").agg(
+        F.count("*").alias("scored"),
+        F.count("arrest").alias("labelled"),
+        F.avg("probability").alias("predicted_rate"),
+        F.avg(F.col("arrest").cast("int")).alias("actual_rate"),
+    )
+
+
+def arrest_model_drift_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Test AUC of each model per stored year, to see whether one model serves all years."""
+    m = models.ArrestModelling.from_incidents(tables(spark, base_dir).incidents, extra=("year",))
+    scores = [
+        m.score(name).select(F.lit(name).alias("model"), "year", F.col("probability").alias("score"), "label")
+        for name in models.MODEL_ORDER
+    ]
+    # Four features of few values: there are never more scores than combinations of them.
+    counts = reduce(DataFrame.unionAll, scores).groupBy("model", "year", "score").agg(
+        F.count("*").alias("n"), F.sum("label").alias("pos")
+    )
+    counts = write_table(counts, output_dir(spark, "scores_by_year"))
+    m.release()
+    return metrics.metrics_of_counts(counts, ["model", "year"]).select(
+        "model", "year", "n_scored", F.col("n_pos").alias("n_arrests"), "auc"
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.operators import quality
 from blotter.operators.prepare import drop_incomplete, prepare_incidents as prepare, with_event_time
