@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHARS_A_CHUNK = 1 << 21
+CHARS_A_CHUNK = 1 << 20
 BLOCK = 64
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 
 LETTER, DIGIT, OTHER, JOINING_SPACE, LAST_SPACE, SPACE, SHORT_SUFFIX, LONG_SUFFIX, END = range(9)
 IN_LETTERS, IN_DIGITS, IN_OTHERS, IN_SPACES, JOINS, CLOSED, ONE_LEFT, TWO_LEFT = range(8)
@@ -78,7 +78,7 @@ def transitions() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 def character_classes() -> np.ndarray:
     """``LETTER``, ``DIGIT``, ``SPACE`` or ``OTHER`` for every code point."""
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    major = np.frombuffer("".join([unicodedata.category(chr(c))[0] for c in range(sys.maxunicode + 1)]).encode(), np.uint8)
+    major = np.fromiter((ord(unicodedata.category(chr(c))[0]) for c in range(sys.maxunicode + 1)), np.uint8)
     classes[major == ord("L")] = LETTER
     classes[major == ord("N")] = DIGIT
     classes[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
@@ -197,10 +197,11 @@ def parsed_ranks(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in (x.split() for x in rank_file.splitlines() if x)}
 
 
-def chunks(texts: list[str]) -> Iterator[list[str]]:
+def chunks(texts: Iterable[pa.StringScalar]) -> Iterator[list[str]]:
     """Consecutive texts of about ``CHARS_A_CHUNK`` characters together, a longer text alone."""
     some, size = [], 0
-    for text in texts:
+    for value in texts:
+        text = value.as_py()
         if some and size + len(text) > CHARS_A_CHUNK:
             yield some
             some, size = [], 0
@@ -215,31 +216,58 @@ def list_array(values: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(values)))
 
 
-def encode(docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+class Vocabulary:
+    """The bytes of all tokens in one array."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        size = max(ranks.values()) + 1
+        self.data = np.frombuffer(b"".join(ranks), np.uint8)
+        self.lengths, self.first = np.zeros(size, np.int32), np.zeros(size, np.int32)
+        ids = list(ranks.values())
+        self.lengths[ids] = [len(piece) for piece in ranks]
+        self.first[ids] = np.cumsum([0, *map(len, ranks)])[:-1]
+
+    def ends(self, ids: np.ndarray) -> np.ndarray:
+        """Where each token ends in the text."""
+        return np.cumsum(self.lengths[ids], dtype=np.int32)
+
+    def text(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for, put where their offsets say."""
+        starts = np.append(np.int32(0), ends)[:-1]
+        places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+        return self.data[np.repeat(self.first[ids] - starts, ends - starts) + places].tobytes()
+
+
+def encode(
+    docs: DataFrame, rank_file: bytes, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False
+) -> DataFrame:
     """``(id, ids, ends)`` of every row: token ids and where each token ends in the UTF-8 text.
 
-    A null text is an empty one and has no tokens.  Null and repeated ids are rows like any other.
+    ``with_decoded`` decodes the ids again in the same pass and returns the bytes as ``decoded`` in
+    place of ``ends``, to check a corpus against its tokens.  A null text is an empty one and has
+    no tokens.  Null and repeated ids are rows like any other.
     """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = parsed_ranks(rank_file)
-        merger, lengths = Merger(ranks), np.zeros(max(ranks.values()) + 1, np.int32)
-        lengths[list(ranks.values())] = [len(piece) for piece in ranks]
+        merger, vocabulary = Merger(ranks), Vocabulary(ranks)
         for batch in source:
             at = 0
-            for texts in chunks(batch.column("text").to_pylist()):
+            for texts in chunks(batch.column("text")):
                 ids = [
                     np.fromiter(chain.from_iterable(map(merger.__getitem__, pieces)), np.int32)
                     for pieces in pretokens(texts)
                 ]
-                ends = [np.cumsum(lengths[x], dtype=np.int32) for x in ids]
+                ends = [vocabulary.ends(x) for x in ids]
+                last = pa.array(map(vocabulary.text, ids, ends), pa.binary()) if with_decoded else list_array(ends)
                 keys = batch.column("id").slice(at, len(texts))
-                yield pa.RecordBatch.from_arrays([keys, list_array(ids), list_array(ends)], ["id", "ids", "ends"])
+                yield pa.RecordBatch.from_arrays([keys, list_array(ids), last], ["id", "ids", name])
                 at += len(texts)
 
+    name = "decoded" if with_decoded else "ends"
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     none = F.array().cast("array<int>")
-    schema = rows.select("id", none.alias("ids"), none.alias("ends")).schema
+    schema = rows.select("id", none.alias("ids"), (F.lit(b"") if with_decoded else none).alias(name)).schema
     return rows.mapInArrow(batches, schema).withColumnRenamed("id", id_col)
 
 
@@ -247,19 +275,12 @@ def decode(tokens: DataFrame, rank_file: bytes) -> DataFrame:
     """``tokens`` with ``decoded``, the bytes that ``ids`` stand for, in place of ``ends``."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = parsed_ranks(rank_file)
-        vocabulary = np.frombuffer(b"".join(ranks), np.uint8)
-        first = np.zeros(max(ranks.values()) + 1, np.int64)
-        first[list(ranks.values())] = np.cumsum([0, *map(len, ranks)])[:-1]
+        vocabulary = Vocabulary(parsed_ranks(rank_file))
         for batch in source:
-            decoded = []
-            for ids, ends in zip(batch.column("ids"), batch.column("ends")):
-                ids, ends = ids.values.to_numpy(), ends.values.to_numpy().astype(np.int64)
-                starts = np.append(0, ends)[:-1]
-                source_of = np.repeat(first[ids] - starts, ends - starts) + np.arange(ends[-1] if len(ends) else 0)
-                decoded.append(vocabulary[source_of].tobytes())
-            kept = [batch.column(n) for n in batch.schema.names if n != "ends"]
+            pairs = zip(batch.column("ids"), batch.column("ends"))
+            decoded = [vocabulary.text(ids.values.to_numpy(), ends.values.to_numpy()) for ids, ends in pairs]
             names = [n for n in batch.schema.names if n != "ends"]
+            kept = [batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(decoded, pa.binary())], [*names, "decoded"])
 
     schema = tokens.drop("ends").withColumn("decoded", F.lit(b"")).schema

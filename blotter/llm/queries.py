@@ -46,8 +46,7 @@ def byte_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
     """Byte-level BPE of every document: token count, and digests of the ids and the decoded text."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = byte_bpe.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    tokens = byte_bpe.encode(read(spark, base_dir, "documents"), ranks)
-    return byte_bpe.decode(tokens, ranks).select(
+    return byte_bpe.encode(read(spark, base_dir, "documents"), ranks, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
