@@ -76,7 +76,9 @@ def late_updates(log: DataFrame) -> DataFrame:
 
 def change_counts(log: DataFrame) -> DataFrame:
     """On-time changes per hour of the change and operation."""
-    hour = F.date_trunc("hour", "change_ts").cast("timestamp_ntz")
+    # From the fields, as truncation would go through the session's time zone.
+    fields = [part("change_ts") for part in (F.year, F.month, F.dayofmonth, F.hour)]
+    hour = F.make_timestamp_ntz(*fields, F.lit(0), F.lit(0))
     return (
         log.where("NOT is_late")
         .groupBy(hour.alias("window_start"), "op")
