@@ -1,42 +1,37 @@
-"""Reading incident export files as CSV with a declared schema.
+"""Reading incident export files as CSV, malformed records included.
 
-Exports are comma-separated with a header and RFC 4180 quoting: a field holding commas is
-double-quoted and a quote inside it is doubled.  Spark's CSV reader defaults to a backslash
-escape, under which ``""`` followed by a comma ends a field early and shifts later columns, so
-the reader is given ``escape='"'``.  The schema is declared, so no pass is spent inferring
-types and a stray value cannot change a column's type.
+Exports are comma-separated with a header and double-quoted fields, where two quotes inside a field
+stand for one.  Spark's CSV reader would turn a value that doesn't fit its column into a null and
+join lines after an open quote.  So the reader only skips headers and blank lines here, and records
+are judged and typed by the rules of the line ingest; nothing is inferred.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from blotter.sources.feed import EXPORT_FIELDS, FIELD_COLUMNS
-
-EXPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("ID", T.LongType()),
-        *[T.StructField(f, T.StringType()) for f in EXPORT_FIELDS[1:8]],
-        T.StructField("Arrest", T.BooleanType()),
-        T.StructField("Domestic", T.BooleanType()),
-        *[T.StructField(f, T.IntegerType()) for f in ("Beat", "District", "Ward", "Community Area")],
-        T.StructField("FBI Code", T.StringType()),
-        T.StructField("Year", T.IntegerType()),
-        T.StructField("Latitude", T.DoubleType()),
-        T.StructField("Longitude", T.DoubleType()),
-    ]
-)
-
-
-def read_export_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Incident rows from export CSV files under ``path``, columns renamed to table names.
-
-    Malformed rows become nulls (permissive mode) rather than failing the read; use the line
-    ingest in :mod:`blotter.sources.feed` when bad lines must be quarantined.
+
+from blotter.sources.feed import FIELD_COLUMNS, parsed_lines
+
+# A separator that no export holds, and no quotes: each line is one value.
+WHOLE_LINES = {"header": True, "sep": "\u0001", "quote": "", "lineSep": "\n", "maxCharsPerColumn": -1}
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of the CSV files below ``path``.
+
+    A good record fills the incident columns.  Any other has its whole line in ``corrupt_record``
+    and null in the incident columns.  ``file_name`` is the folder value of that name when files are
+    kept in ``file_name=...`` folders, or else the file's path.
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
-    reader = reader.option("inferSchema", True) if infer_schema else reader.schema(EXPORT_SCHEMA)
-    raw = reader.csv(path)
-    return raw.select(*[F.col(f"`{f}`").alias(c) for f, c in zip(EXPORT_FIELDS, FIELD_COLUMNS)])
+    lines = spark.read.schema("line string").options(**WHOLE_LINES).csv(path)
+    if "file_name" not in lines.columns:
+        lines = lines.withColumn("file_name", F.input_file_name())
+    records = parsed_lines(lines.select("file_name", F.lit(2).alias("line_no"), "line"))
+    text = F.regexp_replace("line", r"\r\z", "")
+    good = F.col("kind") == "good"
+    return records.where(good | (F.trim(text) != "")).select(
+        "file_name",
+        *[F.when(good, F.col(c)).alias(c) for c in FIELD_COLUMNS],
+        F.when(~good, text).alias("corrupt_record"),
+    )

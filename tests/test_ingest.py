@@ -114,13 +114,21 @@ def test_export_csv_file_round_trip(spark, scratch_dir):
         [
             feed.HEADER_LINE,
             '7,AB1234567,01/02/2020 12:05:00 AM,001XX N A ST,0110,THEFT,"X ""q"", y","A, B, C",true,false,111,1,2,3,06,2020,41.5,-87.6',
-            "007,AB7654321,01/02/2020 12:05:00 PM,002XX N B ST,0110,BATTERY,D,STREET,false,true,,,,,08B,,,",
+            "007,AB7654321,01/02/2020 12:05:00 PM,002XX N B ST,0110,BATTERY,D,STREET,false,true,,,,,08B,,,\r",
+            "  ",
+            "",
+            '8,AB,junk,B,0110,THEFT,"open,L,true,false,1,1,1,1,06,2020,41.5,-87.6',
+            "9,AB,junk,B,0110,THEFT,D,L,Y,false,1,1,1,1,06,2020,41.5,-87.6\r",
         ]
     )
     path = scratch_dir + "/export.csv"
     with open(path, "w") as fh:
         fh.write(text + "\n")
-    rows = sorted(read_export_csv(spark, path).collect(), key=lambda r: r.case_number)
+    found = read_export_csv(spark, path).collect()
+    bad = [r for r in found if r.corrupt_record]
+    assert sorted(r.corrupt_record[:2] for r in bad) == ["8,", "9,"] and not any(r.corrupt_record.endswith("\r") for r in bad)
+    assert all(v is None for r in bad for c, v in r.asDict().items() if c not in ("file_name", "corrupt_record"))
+    rows = sorted((r for r in found if not r.corrupt_record), key=lambda r: r.case_number)
     assert rows[0].incident_id == 7 and rows[0].description == 'X "q", y' and rows[0].location_description == "A, B, C"
     assert rows[0].arrest is True and rows[0].longitude == -87.6
     assert rows[1].incident_id == 7 and rows[1].beat is None and rows[1].domestic is True
