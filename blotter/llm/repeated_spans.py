@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.common import stored
+from blotter.llm.common import discard, stored
 
 LENGTH, GRAM = 200, 64
-SEGMENT = 1 << 20
-PLACE_BITS = 22  # a chunk of segments is shorter than this many bits can count
+SLICES = 8  # passes over single strings, so that an eighth of them is on disk at a time
+SEGMENT = 1 << 19
+PIECES_A_CHUNK = 4096
+PLACE_BITS = 21  # a chunk of segments is shorter than this many bits can count
 
 
 @cache
@@ -92,79 +94,124 @@ def runs_of(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return segment[first], begin, last, grams[anchor], run
 
 
-def segments(rids: list[int], texts: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Chunks of segments ``(rid, offset, bytes)``; a string lies in exactly one segment of its text."""
+def segments(rids: list[int], copies: list[int], texts: list[bytes]) -> Iterator[list[tuple[int, int, int, bytes]]]:
+    """Chunks of segments ``(rid, copies, offset, bytes)``; a string lies in exactly one segment of its text."""
     some, size = [], 0
-    for rid, text in zip(rids, texts):
+    for rid, times, text in zip(rids, copies, texts):
         for at in range(0, len(text) - LENGTH + 1, SEGMENT):
             part = text[at : at + SEGMENT + LENGTH - 1]
             if size + len(part) >= 1 << (PLACE_BITS - 1):
                 yield some
                 some, size = [], 0
-            some.append((rid, at, part))
+            some.append((rid, times, at, part))
             size += len(part)
     if some:
         yield some
 
 
-def signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
-
-
 def find_runs(texts: DataFrame) -> DataFrame:
-    """``(rid, anchor, run, first, last)`` for every run of starts in ``texts`` (``rid``, ``text``)."""
+    """``(rid, copies, anchor, run, first, last)`` for every run of starts in ``texts``."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for chunk in segments(batch.column("rid").to_pylist(), batch.column("text").to_pylist()):
-                rids, offsets = (np.array([x[k] for x in chunk], np.int64) for k in (0, 1))
-                ends = np.cumsum([len(x[2]) for x in chunk])
-                segment, first, last, anchor, run = runs_of(b"".join([x[2] for x in chunk]), ends)
+            for chunk in segments(*(batch.column(c).to_pylist() for c in ("rid", "copies", "text"))):
+                rids, copies, offsets = (np.array([x[k] for x in chunk], np.int64) for k in (0, 1, 2))
+                ends = np.cumsum([len(x[3]) for x in chunk])
+                segment, first, last, anchor, run = runs_of(b"".join([x[3] for x in chunk]), ends)
                 shift = (offsets - np.append(0, ends)[:-1])[segment]
-                columns = [pa.array(rids[segment]), signed(anchor), signed(run), pa.array(first + shift), pa.array(last + shift)]
-                yield pa.RecordBatch.from_arrays(columns, ["rid", "anchor", "run", "first", "last"])
+                columns = (rids[segment], copies[segment], anchor, run, first + shift, last + shift)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], names)
 
-    return texts.select("rid", "text").mapInArrow(batches, "rid long, anchor long, run long, first long, last long")
+    names = ["rid", "copies", "anchor", "run", "first", "last"]
+    return texts.select("rid", "copies", "text").mapInArrow(batches, ", ".join(f"{n} long" for n in names))
 
 
-def single_strings(texts: DataFrame, doubtful: DataFrame) -> DataFrame:
-    """``(anchor, string, rid, first)`` for each start in the runs of ``doubtful``."""
+def cut_out(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """``runs`` (``rid``, ``anchor``, ``first``, ``last``) with ``data``, the bytes of all their strings."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for rid, text, runs in zip(*(batch.column(c).to_pylist() for c in ("rid", "text", "runs"))):
-                for run in runs:
-                    begin, count = run["first"], run["last"] - run["first"] + 1
-                    starts = np.arange(count)
-                    strings = Hashes(text[begin : begin + count + LENGTH - 1]).of(starts, starts + LENGTH)
-                    columns = [np.full(count, run["anchor"]), strings.view(np.int64), np.full(count, rid), starts + begin]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["anchor", "string", "rid", "first"])
-
-    by_text = doubtful.groupBy("rid").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+            found = [
+                {"rid": rid, **run, "data": text[run["first"] : run["last"] + LENGTH]}
+                for rid, text, runs in zip(*(batch.column(c).to_pylist() for c in ("rid", "text", "runs")))
+                for run in runs
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    numbers = [(c, pa.int64()) for c in ("rid", "anchor", "first", "last")]
+    schema = pa.schema([*numbers, ("data", pa.binary())])
+    by_text = runs.groupBy("rid").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
     return (
-        texts.join(by_text, "rid").select("rid", "text", "runs").mapInArrow(batches, "anchor long, string long, rid long, first long")
+        texts.join(by_text, "rid")
+        .select("rid", "text", "runs")
+        .mapInArrow(batches, "rid long, anchor long, first long, last long, data binary")
+    )
+
+
+def single_strings(pieces: DataFrame, part: int) -> DataFrame:
+    """``(anchor, string, piece, place)`` for the strings of ``pieces`` whose hash falls into ``part``."""
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            for at in range(0, batch.num_rows, PIECES_A_CHUNK):
+                some = batch.slice(at, PIECES_A_CHUNK)
+                data = some.column("data").to_pylist()
+                sizes = np.array([len(x) for x in data])
+                counts = sizes - LENGTH + 1
+                row = np.repeat(np.arange(len(data)), counts)
+                place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                starts = place + (np.cumsum(sizes) - sizes)[row]
+                strings = Hashes(b"".join(data)).of(starts, starts + LENGTH)
+                own = np.flatnonzero(strings % np.uint64(SLICES) == part)
+                anchor, piece = (some.column(c).to_numpy()[row[own]] for c in ("anchor", "piece"))
+                columns = [pa.array(x) for x in (anchor, strings[own].view(np.int64), piece, place[own])]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "string", "piece", "place"])
+
+    return pieces.select("piece", "anchor", "data").mapInArrow(
+        batches, "anchor long, string long, piece long, place long"
+    )
+
+
+def repeated_in(pieces: DataFrame) -> DataFrame:
+    """``(rid, first, last)``: for each piece its first and last string that occurs twice or more.
+
+    All strings of a piece hold its anchor, so those two cover whatever lies between them.
+    """
+    found = None
+    for part in range(SLICES):
+        strings = single_strings(pieces, part)
+        twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "string")
+        twice = stored(twice, "repeats")
+        places = strings.join(twice.hint("shuffle_hash"), ["anchor", "string"]).groupBy("piece")
+        places = stored(places.agg(F.min("place").alias("low"), F.max("place").alias("high")), "repeats")
+        discard(twice)
+        found = places if found is None else found.unionAll(places)
+    ends = found.groupBy("piece").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return pieces.drop("data").join(ends, "piece").select(
+        "rid", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last")
     )
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
-    """``(rid, first, last)``: all starts of strings that also start elsewhere, as ranges.
+    """``(rid, first, last)``: ranges from one string that also starts elsewhere to another.
 
-    ``texts`` has ``rid``, ``text`` in bytes and ``copies``, how often the text occurs.
+    Strings between the two needn't be repeated, but all their bytes are covered.  ``texts`` has
+    ``rid``, ``text`` in bytes and ``copies``, how often the text occurs.
     """
-    runs = stored(find_runs(texts).join(texts.select("rid", "copies").where("copies > 1"), "rid", "left"), "repeats")
-    times = F.sum(F.coalesce("copies", F.lit(1)))
+    runs, times = stored(find_runs(texts), "repeats"), F.sum("copies")
     anchors = runs.groupBy("anchor").agg(times.alias("n"), (F.min("run") != F.max("run")).alias("varied")).where("n > 1")
-    known = stored(runs.join(stored(anchors.select("anchor", "varied"), "repeats"), "anchor"), "repeats")
+    anchors = stored(anchors.select("anchor", "varied"), "repeats")
+    known = stored(runs.join(anchors.hint("shuffle_hash"), "anchor"), "repeats")
+    discard(runs, anchors)
     place = F.struct("rid", "first")
     alike = stored(known.groupBy("anchor", "run").agg(times.alias("n"), F.min(place).alias("one")), "repeats")
-    judged = stored(known.join(alike, ["anchor", "run"]), "repeats")
+    judged = stored(known.join(alike.hint("shuffle_hash"), ["anchor", "run"]).drop("run", "copies"), "repeats")
+    discard(known, alike)
     whole = judged.where("n > 1").select("rid", "first", "last")
     # One of each kind of repeated run stands in for all when single strings are compared.
     doubtful = judged.where(F.col("varied") & ((F.col("n") == 1) | (F.col("one") == place)))
-    strings = stored(single_strings(texts, doubtful.select("rid", "anchor", "first", "last")), "repeats")
-    twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "string")
-    single = strings.join(stored(twice, "repeats"), ["anchor", "string"]).select("rid", "first", F.col("first").alias("last"))
-    return whole.unionAll(single)
+    pieces = cut_out(texts, doubtful).withColumn("piece", F.monotonically_increasing_id())
+    return whole.unionAll(repeated_in(stored(pieces, "repeats")))
 
 
 def removed_spans(ranges: list[dict]) -> np.ndarray:
@@ -218,4 +265,4 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", keep_characters: boo
     )
     carried = docs.drop("n_bytes", "kept", "spans", text_col).columns
     row = F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row")
-    return docs.select(row, key.alias("key")).join(stored(cleaned, "repeats"), "key").select("row.*", "n_bytes", "kept", "spans")
+    return docs.select(row, key.alias("key")).join(cleaned, "key").select("row.*", "n_bytes", "kept", "spans")
