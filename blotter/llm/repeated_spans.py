@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from blotter.llm.common import discard, stored
 
 LENGTH, GRAM = 200, 64
-SLICES = 8  # passes over single strings, so that an eighth of them is on disk at a time
+SLICES = 4  # passes over single strings, so that a quarter of them is on disk at a time
 SEGMENT = 1 << 19
 PIECES_A_CHUNK = 4096
 PLACE_BITS = 21  # a chunk of segments is shorter than this many bits can count
