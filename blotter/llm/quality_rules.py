@@ -14,7 +14,7 @@ from blotter.llm.common import SPACE, let, stored
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_DOCUMENTS = 20
-MIN_SPREAD = 0.5
+MIN_OWN = 0.05
 MIN_REMAINING = 0.2
 
 
@@ -70,30 +70,72 @@ def text_counts(text: Column) -> Column:
     )
 
 
+def line_hash(line: Column) -> Column:
+    """Hash of the line's lower-case words."""
+    return F.xxhash64(F.array_join(words_of(F.lower(line)), " "))
+
+
 def line_hashes(text: Column) -> Column:
-    """For each line with a word: hash of its lower-case words, and their number."""
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: words_of(F.lower(line)))
-    return F.transform(
-        F.filter(lines, lambda w: F.size(w) > 0),
-        lambda w: F.struct(F.xxhash64(F.array_join(w, " ")).alias("line"), F.size(w).alias("n")),
+    """For each different line with a word: its hash and the number of its words."""
+    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.regexp_like(x, F.lit(f"[^{SPACE}]")))
+    return F.array_distinct(
+        F.transform(lines, lambda x: F.struct(line_hash(x).alias("line"), F.size(words_of(x)).cast("long").alias("n")))
+    )
+
+
+def on_lines(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on ``host``, where null is a host of its own, and ``line``; the columns of ``left`` come first."""
+    named = right.withColumnsRenamed({"host": "_host", "line": "_line"})
+    return left.join(named, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")), how).drop(
+        "_host", "_line"
     )
 
 
-def shared_lines(lines: DataFrame, min_documents: int = MIN_DOCUMENTS, min_spread: float = MIN_SPREAD) -> DataFrame:
-    """``(host, line)`` of lines in too many different documents of a host.
+def shared_lines(texts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``(key, shared)``: for texts that hold any, the hashes of lines that many documents of their host share.
 
-    ``lines`` has ``host``, ``line``, ``id`` and ``content``, a number for what else the document
-    says, which copies share.  A line counts once for each content, so the lines of a much copied
-    document are not taken for boilerplate: of the documents that hold a shared line, at least
-    ``min_spread`` must differ in content.
+    ``texts`` has ``key``, ``host`` and ``lines``, one row for each different text of a host.  Lines
+    in fewer than ``min_documents`` texts are a text's own.  The longest of them stands for what the
+    document says.  Where they make up less than ``MIN_OWN`` of the words, the text is a copy with a
+    date or a number changed, or nothing but boilerplate; then its rarest line stands for it, which
+    copies have in common.  A line is shared when ``min_documents`` texts that hold it say different
+    things, so a group of copies counts once, however large it is.
     """
-    by_content = lines.groupBy("host", "line", "content").agg(F.count("*").alias("rows"))
-    return (
-        by_content.groupBy("host", "line")
-        .agg(F.count("*").alias("contents"), F.sum("rows").alias("rows"))
-        .where((F.col("contents") >= min_documents) & (F.col("contents") >= min_spread * F.col("rows")))
-        .select("host", "line")
+    lines = texts.select("key", "host", F.inline("lines"))
+    frequent = stored(
+        lines.groupBy("host", "line").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents),
+        "quality_rules",
+    )
+    own = F.col("texts").isNull()
+    says = F.when(
+        F.sum(F.when(own, F.col("n")).otherwise(0)) >= MIN_OWN * F.sum("n"),
+        F.min(F.when(own, F.struct((-F.col("n")).alias("order"), "line"))),
+    ).otherwise(F.min(F.when(~own, F.struct(F.col("texts").alias("order"), "line"))))
+    holders = stored(
+        on_lines(lines, frequent, "left")
+        .groupBy("key", "host")
+        .agg(F.xxhash64(says).alias("content"), F.collect_list(F.when(~own, F.col("line"))).alias("common"))
+        .where(F.size("common") > 0),
+        "quality_rules",
     )
+    common = holders.select("key", "host", "content", F.explode("common").alias("line"))
+    shared = stored(
+        common.groupBy("host", "line", "content")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("contents"))
+        .where(F.col("contents") >= min_documents)
+        .select("host", "line"),
+        "quality_rules",
+    )
+    found = on_lines(common, shared, "inner")
+    return stored(found.groupBy("key").agg(F.collect_list("line").alias("shared")), "quality_rules")
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines whose hashes are given; null hashes leave it as it is."""
+    rest = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(hashes, line_hash(line)))
+    return F.when(hashes.isNull(), text).otherwise(F.array_join(rest, "\n"))
 
 
 def apply_quality_rules(
@@ -102,45 +144,31 @@ def apply_quality_rules(
     text_col: str = "text",
     host_col: str = "source",
     min_documents: int = MIN_DOCUMENTS,
-    min_spread: float = MIN_SPREAD,
     min_remaining: float = MIN_REMAINING,
 ) -> DataFrame:
-    """One row per document: its counts, ``base_failed``, ``n_boilerplate_words`` and ``kept``.
+    """One row per row of ``docs``: its counts, ``base_failed``, ``n_boilerplate_words`` and ``kept``.
 
     A document fails the base rules with fewer than 50 words or when over half of its words lie in
     repeated three-word windows.  It is depleted, and not kept either, when less than
     ``min_remaining`` of its words stay after removal of the lines that its host repeats across
     ``min_documents`` or more different documents.  Null and empty texts fail.  A null host is a
-    host of its own.  Rows that repeat an id are judged on their lines together.
+    host of its own.  Null and repeated ids are rows like any other.
     """
-    source = docs.select(
-        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(host_col).cast("string").alias("host")
-    )
-    # What else the document says: the smallest hash among its other lines.
-    content = F.when(F.col("line") == F.col("least")[0], F.get("least", F.lit(1))).otherwise(F.col("least")[0])
-    lines = stored(
-        source.select("id", "host", line_hashes(F.col("text")).alias("lines"))
-        .select("id", "host", F.sort_array(F.array_distinct("lines.line")).alias("least"), F.inline("lines"))
-        .select("id", "host", "line", "n", content.alias("content"))
-        .groupBy("id", "host", "line", "content")
-        .agg(F.sum("n").alias("n")),
-        "quality_rules",
-    )
-    shared = stored(shared_lines(lines, min_documents, min_spread).withColumn("shared", F.lit(True)), "quality_rules")
-    known = lines.join(
-        shared, lines["host"].eqNullSafe(shared["host"]) & (lines["line"] == shared["line"]), "left"
-    ).select(lines["id"].alias("line_id"), lines["n"], shared["shared"])
-    depletion = known.groupBy("line_id").agg(
-        F.sum("n").alias("line_words"), F.coalesce(F.sum(F.when(F.col("shared"), F.col("n"))), F.lit(0)).alias("boilerplate")
-    )
-    counted = source.select("id", text_counts(F.col("text")).alias("counts")).select("id", "counts.*")
-    joined = counted.join(depletion, counted["id"].eqNullSafe(depletion["line_id"]), "left")
+    text, host = F.col(text_col), F.col(host_col).cast("string")
+    # Rows with the same host and text share a key, and a verdict.
+    key = F.unhex(F.md5(F.concat(F.xxhash64(host).cast("string"), F.lit(" "), F.coalesce(text, F.lit("")))))
+    source = docs.select(F.col(id_col).alias("id"), text.alias("text"), key.alias("key"))
+    texts = docs.select(key.alias("key"), host.alias("host"), line_hashes(text).alias("lines"))
+    shared = shared_lines(stored(texts.dropDuplicates(["key"]), "quality_rules"), min_documents)
+    joined = source.join(shared.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key"), "left")
+    counted = joined.select(
+        "id", without_lines(F.col("text"), F.col("shared")).alias("rest"), text_counts(F.col("text")).alias("counts")
+    ).select("id", "rest", "counts.*")
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     )
-    boilerplate = F.coalesce("boilerplate", F.lit(0)).cast("long")
-    depleted = boilerplate > (1 - min_remaining) * F.coalesce("line_words", F.lit(0))
-    return joined.select(
+    boilerplate = F.col("n_words") - F.size(words_of(F.col("rest")))
+    return counted.withColumn("n_boilerplate_words", boilerplate).select(
         F.col("id").alias(id_col),
         "n_words",
         "word_chars",
@@ -148,6 +176,6 @@ def apply_quality_rules(
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
-        boilerplate.alias("n_boilerplate_words"),
-        (~base_failed & ~depleted).alias("kept"),
+        "n_boilerplate_words",
+        (~base_failed & (F.col("n_boilerplate_words") <= (1 - min_remaining) * F.col("n_words"))).alias("kept"),
     )

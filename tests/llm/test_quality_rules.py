@@ -40,6 +40,20 @@ def test_base_rules_and_boilerplate(table):
     assert verdict[300]["base_failed"] and verdict[302]["base_failed"]
 
 
+def test_several_shared_lines_beside_a_hot_group_of_copies(table):
+    def prose(seed, words):
+        return " ".join(f"w{seed}x{i}" for i in range(words))
+
+    frame = "\n".join(prose(f"menu{i}", 20) for i in range(5))
+    rows = [(i, f"{frame}\n{prose(i, 8)}") for i in range(60)]  # little but menu lines
+    copied = "\n".join(prose(f"c{i}", 50) for i in range(6))
+    rows += [(100 + i, f"{frame}\n{copied}\nno{i}") for i in range(150)]  # near copies of one article
+    rows += [(300 + i, f"{frame}\n{copied}") for i in range(50)]  # and exact ones
+    verdict = {r["doc_id"]: r for r in apply_quality_rules(table(rows)).collect()}
+    assert all(r["n_boilerplate_words"] == 100 for r in verdict.values())
+    assert all(r["kept"] == (i >= 100) for i, r in verdict.items())
+
+
 def test_null_host_null_id_and_empty_table(table):
     text = " ".join(map(str, range(60)))
     rows = apply_quality_rules(table([(None, text, None), (1, text, None)])).collect()
