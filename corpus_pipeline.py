@@ -27,8 +27,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the smallest id."""
-    return exact_dedup.exact_duplicates(docs).where("kept").select(*docs.columns)
+    """Of documents with the same text, keep the one with the smallest id, and one row of that."""
+    kept = exact_dedup.exact_duplicates(docs).where("kept")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    kept = stored(kept.select(row, (F.col("group_size") > 1).alias("repeated")), "pipeline")
+    text = F.sha2(exact_dedup.normalised(F.col("row.text")), 256)
+    one_each = kept.where("repeated").withColumn("hash", text).dropDuplicates(["hash"]).select("row.*")
+    return kept.where("NOT repeated").select("row.*").unionAll(one_each)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

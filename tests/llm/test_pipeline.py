@@ -25,6 +25,23 @@ def test_every_stage_takes_effect_and_survives_odd_rows(table, odd_rows):
     assert {r["doc_id"] for r in pack(docs.sparkSession, docs, "").collect()} == set(cleaned)
 
 
+def prose(seed, words=120):
+    return " ".join(f"w{seed}x{i}" for i in range(words))
+
+
+def through(docs, stages):
+    """The ``(doc_id, text)`` that the first ``stages`` stages leave, in order of the texts."""
+    docs = docs.selectExpr("*", "0L AS n_chars")
+    for _, stage in corpus_pipeline.STAGES[:stages]:
+        docs = stored(stage(docs.sparkSession, docs, ""), "pipeline_test")
+    return sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=lambda r: r[1])
+
+
+def test_a_row_delivered_twice_stays_whole_once(table):
+    rows = [(1, prose("a")), (1, prose("a")), (None, prose("b")), (None, prose("b")), (2, prose("c"))]
+    assert through(table(rows), 4) == [(1, prose("a")), (None, prose("b")), (2, prose("c"))]
+
+
 def test_no_documents(table):
     docs = table([]).selectExpr("*", "0L AS n_chars")
     for _, stage in corpus_pipeline.STAGES:
