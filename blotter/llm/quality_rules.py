@@ -146,8 +146,9 @@ def apply_quality_rules(
     min_documents: int = MIN_DOCUMENTS,
     min_remaining: float = MIN_REMAINING,
 ) -> DataFrame:
-    """One row per row of ``docs``: its counts, ``base_failed``, ``n_boilerplate_words`` and ``kept``.
+    """One row per row of ``docs``: counts, ``base_failed``, ``n_boilerplate_words``, ``kept`` and the text.
 
+    The text comes without the lines that its host shares; all counts are those of the whole text.
     A document fails the base rules with fewer than 50 words or when over half of its words lie in
     repeated three-word windows.  It is depleted, and not kept either, when less than
     ``min_remaining`` of its words stay after removal of the lines that its host repeats across
@@ -178,4 +179,5 @@ def apply_quality_rules(
         base_failed.alias("base_failed"),
         "n_boilerplate_words",
         (~base_failed & (F.col("n_boilerplate_words") <= (1 - min_remaining) * F.col("n_words"))).alias("kept"),
+        F.col("rest").alias(text_col),
     )

@@ -22,8 +22,10 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject.  The texts of the others stay whole."""
-    return without(docs, quality_rules.apply_quality_rules(docs).where("NOT kept"))
+    """Drop rows that the quality rules reject, and from the others the lines that their host repeats."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")]).alias("row")
+    judged = quality_rules.apply_quality_rules(docs.select(row, "text", "source"), id_col="row").where("kept")
+    return judged.select("row.*", "text", F.char_length("text").cast("long").alias("n_chars")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def test_a_row_delivered_twice_stays_whole_once(table):
     assert through(table(rows), 4) == [(1, prose("a")), (None, prose("b")), (2, prose("c"))]
 
 
+def test_lines_that_a_host_repeats_go(table):
+    rows = [(i, f"{prose('menu', 10)}\n{prose(i)}\n{prose('footer', 5)}") for i in range(30)]
+    assert through(table(rows), 1) == sorted(((i, prose(i)) for i in range(30)), key=lambda r: r[1])
+
+
 def test_no_documents(table):
     docs = table([]).selectExpr("*", "0L AS n_chars")
     for _, stage in corpus_pipeline.STAGES:

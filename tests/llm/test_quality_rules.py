@@ -52,6 +52,7 @@ def test_several_shared_lines_beside_a_hot_group_of_copies(table):
     verdict = {r["doc_id"]: r for r in apply_quality_rules(table(rows)).collect()}
     assert all(r["n_boilerplate_words"] == 100 for r in verdict.values())
     assert all(r["kept"] == (i >= 100) for i, r in verdict.items())
+    assert all(verdict[i]["text"] == text.removeprefix(frame + "\n") for i, text in rows)
 
 
 def test_null_host_null_id_and_empty_table(table):
