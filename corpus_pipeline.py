@@ -15,12 +15,6 @@ from blotter.llm import exact_dedup, packing, quality_rules, repeated_spans, sim
 from blotter.llm.common import read, stored
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``; rows that repeat an id go together."""
-    ids = stored(dropped.select(F.col("doc_id").alias("_dropped")).distinct(), "pipeline")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_dropped"]), "left_anti")
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop rows that the quality rules reject, and from the others the lines that their host repeats."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")]).alias("row")
@@ -39,9 +33,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Rows are told apart by id and text, as ids may be null or repeat.  Null ids come last.
+    """
+    text_hash = F.md5(F.coalesce("text", F.lit("")))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash.alias("hash")).alias("key")
+    groups = simhash.near_duplicates(docs.select(key, "text"), id_col="key", shingle_words=4, max_bits=4)
+    copies = groups.where(~F.col("key").eqNullSafe(F.col("component_id")))
+    dropped = stored(copies.select(F.col("key.doc_id").alias("_id"), F.col("key.hash").alias("_hash")), "pipeline")
+    same_row = (text_hash == dropped["_hash"]) & docs["doc_id"].eqNullSafe(dropped["_id"])
+    return docs.join(dropped, same_row, "left_anti")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

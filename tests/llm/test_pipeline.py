@@ -47,6 +47,12 @@ def test_lines_that_a_host_repeats_go(table):
     assert through(table(rows), 1) == sorted(((i, prose(i)) for i in range(30)), key=lambda r: r[1])
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(table):
+    rows = [(None, "short"), (None, prose("a")), (7, "a b c " * 40), (7, prose("b")), (7, prose("c", 2000) + " more")]
+    rows += [(1, prose("c", 2000)), (None, prose("c", 2000) + " end")]
+    assert through(table(rows), 3) == [(None, prose("a")), (7, prose("b")), (1, prose("c", 2000))]
+
+
 def test_no_documents(table):
     docs = table([]).selectExpr("*", "0L AS n_chars")
     for _, stage in corpus_pipeline.STAGES:
