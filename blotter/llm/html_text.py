@@ -20,13 +20,16 @@ SKIPPED = frozenset(
     "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
     "menu dialog audio video".split()
 )
-# Words in a class, id or role that mark menus, notices, adverts and reader comments.
+# Words in a class, id or role that mark menus, notices, adverts and reader comments.  Part of a longer
+# name, as in "has-sidebar", they may as well stand on a wrapper around the whole article.
 MARKS = frozenset(
     "ad ads advert advertisement advertising sponsored promo banner nav navigation navbar menu breadcrumb breadcrumbs "
     "header footer sidebar cookie cookies consent notice comment comments respond share social related newsletter "
     "subscribe popup modal".split()
 )
 ARTICLES = frozenset(("article", "main"))
+# A marked element with more than this share of the text is a wrapper: where a part of a name marks it, and a whole one.
+PART, WHOLE = 0.5, 0.9
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -52,7 +55,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.skipped = ["body"], [0], [False]
+        self.tags, self.parents, self.skipped, self.marks = ["body"], [0], [False], [0.0]
         self.texts: list[tuple[int, int, str]] = []
         self.open, self.block = [0], 0
         self.feed(html)
@@ -80,17 +83,21 @@ class Page(HTMLParser):
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.skipped.append(self.skipped[parent] or self.is_furniture(tag, attrs))
+        self.skipped.append(self.skipped[parent] or self.is_furniture(tag))
+        self.marks.append(self.mark(attrs))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
-    def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ARTICLES:
-            return False
-        if tag in SKIPPED or (tag == "header" and not any(self.tags[i] in ARTICLES for i in self.open)):
-            return True
+    def is_furniture(self, tag: str) -> bool:
+        return tag in SKIPPED or (tag == "header" and not any(self.tags[i] in ARTICLES for i in self.open))
+
+    @staticmethod
+    def mark(attrs: list[tuple[str, str | None]]) -> float:
+        """``WHOLE``, ``PART`` or, for an element without a mark, 0."""
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        return bool(named) and not MARKS.isdisjoint(re.split(r"[^a-z]+", named))
+        if not named or MARKS.isdisjoint(re.split(r"[^a-z]+", named)):
+            return 0.0
+        return PART if MARKS.isdisjoint(named.split()) else WHOLE
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -103,6 +110,44 @@ class Page(HTMLParser):
             self.texts.append((self.open[-1], self.block, data))
 
 
+def skip_marked(page: Page) -> None:
+    """Skip marked elements, but for wrappers around the article or most of the text."""
+    tags, parents, marks, count = page.tags, page.parents, page.marks, len(page.tags)
+    if not any(marks):
+        return
+    in_link, above, whole = [False] * count, [0] * count, [False] * count
+    for i in range(1, count):
+        up = parents[i]
+        in_link[i] = tags[i] == "a" or in_link[up]
+        counts = marks[up] > 0 and tags[up] not in ARTICLES
+        above[i], whole[i] = above[up] + counts, whole[up] or (counts and marks[up] == WHOLE)
+    chars = [0] * count
+    for i, _, text in page.texts:
+        if not in_link[i]:
+            chars[i] += len(text) - text.count(" ")
+    for i in range(count - 1, 0, -1):
+        chars[parents[i]] += chars[i]
+    scope, wrappers = 0, set()
+    for name in ("main", "article"):
+        inside = [i == scope for i in range(count)]
+        for i in range(scope + 1, count):
+            inside[i] = inside[parents[i]]
+        found = [i for i in range(1, count) if tags[i] == name and inside[i] and not page.skipped[i]]
+        found = [i for i in found if name == "main" or not whole[i] or 2 * chars[i] > chars[0]]
+        if found:
+            scope = up = max(found, key=lambda i: (not marks[i], -above[i], chars[i]))
+            while up:
+                up = parents[up]
+                wrappers.add(up)
+    inside = [i == scope for i in range(count)]
+    for i in range(1, count):
+        inside[i] = inside[i] or (i > scope and inside[parents[i]])
+        wraps = i in wrappers or (inside[i] and chars[i] > marks[i] * chars[scope])
+        furniture = marks[i] > 0 and tags[i] not in ARTICLES and not wraps
+        page.skipped[i] = page.skipped[i] or page.skipped[parents[i]] or furniture
+    page.texts = [x for x in page.texts if not page.skipped[x[0]]]
+
+
 def content_of(page: Page) -> list[bool]:
     """Which elements belong to the article."""
     tags, parents, count = page.tags, page.parents, len(page.tags)
@@ -148,6 +193,7 @@ def content_of(page: Page) -> list[bool]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one a line, white space as single spaces."""
     page = Page(html)
+    skip_marked(page)
     kept = content_of(page)
     blocks: dict[int, list[str]] = {}
     for i, block, text in page.texts:

@@ -29,6 +29,22 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content-sidebar-wrap'><main>{}</main><div class=sidebar>Other news</div></div>",
+        "<div class='layout has-sidebar'><article>{}</article><div class=sidebar><article>Teaser</article></div></div>",
+        "<div class='post no-comments'>{}</div><div class=ad>Buy this</div>",
+        "<main><div class='has-sidebar'>{}</div></main><div id=comments>A comment</div>",
+        "<div class='has-sidebar'><div>{}</div><div id=comments><p>" + "A longer comment. " * 9 + "</p></div></div>",
+    ],
+)
+def test_a_marked_wrapper_keeps_the_article(html):
+    assert main_text(html.format("<p>The first part of it.</p><p>And the second part.</p>")) == (
+        "The first part of it.\nAnd the second part."
+    )
+
+
 def test_density_finds_the_article_without_its_tag():
     links = "".join(f"<li><a href=/{i}>section {i} of the site</a></li>" for i in range(40))
     parts = "".join(f"<p>{'A sentence of the article. ' * 8}</p>" for _ in range(6))
