@@ -171,10 +171,12 @@ def measure(rows: DataFrame, terms: dict[str, float]) -> DataFrame:
 def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[dict[str, float], list[float]]:
     """Terms and model, the intercept first, from ``text`` and ``label``, both null in no row.
 
-    At most ``max_labelled`` rows are used, those with the smallest hashes of their texts.  Without
+    Each text counts once with each label it has, however many copies there are.  At most
+    ``max_labelled`` of these are used, those with the smallest hashes of their texts.  Without
     toxic or without clean texts there are no terms and every text scores by the share of toxic ones.
     """
-    chosen = labelled.select("text", "label", F.xxhash64("text").alias("order")).orderBy("order").limit(max_labelled)
+    distinct = labelled.select("text", "label", F.xxhash64("text").alias("order")).dropDuplicates(["order", "label"])
+    chosen = distinct.orderBy("order", "label").limit(max_labelled)
     sample = stored(chosen.select("label", "text").repartition(64), "toxicity")
     terms = learn_terms(sample)
     measured = stored(measure(sample, terms), "toxicity").select(

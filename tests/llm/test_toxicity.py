@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm.toxicity import Lexicon, fit, score_toxicity, window_sums
 
@@ -55,6 +56,13 @@ def test_held_out_accuracy(spark, table, labelled):
     assert scores[1001] > 0.5 > max(scores[1000], scores[None], scores[1002])
 
 
+def test_copies_do_not_crowd_out_other_texts(spark, labelled):
+    rows = [(t, y) for _, t, y in labelled]
+    first = spark.createDataFrame(rows, "text string, label int").orderBy(F.xxhash64("text")).first()
+    terms, _ = fit(spark.createDataFrame(rows + [tuple(first)] * 600, "text string, label int"), max_labelled=500)
+    assert {f"{w}$" for w in INSULTS} <= set(terms)
+
+
 def test_labels_of_one_kind(spark, table):
     for rows, toxic in (([("a", 1), ("b", 1)], True), ([("a", 0)], False), ([], False)):
         terms, model = fit(spark.createDataFrame(rows, "text string, label int"))
