@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.toxicity import Lexicon, fit, score_toxicity, window_sums
+from blotter.llm.toxicity import Lexicon, fit, learn_terms, score_toxicity, window_sums
 
 # Mild insults in made-up texts, as the terms to learn.
 INSULTS = ["blockhead", "numbskull", "dimwit"]
@@ -63,6 +63,14 @@ def test_copies_do_not_crowd_out_other_texts(spark, labelled):
     assert {f"{w}$" for w in INSULTS} <= set(terms)
 
 
+def test_rarer_and_short_insults_are_caught_misspelled_too(spark):
+    rows = [(f"you {'blockhead' if i < 100 else 'dimwit' if i < 112 else 'scum'} w{i}", 1) for i in range(150)]
+    rows += [("rarely said", 1)] * 3 + [(f"you and w{i}", 0) for i in range(1000)]
+    lexicon = Lexicon(learn_terms(spark.createDataFrame(rows, "text string, label int")))
+    assert lexicon["bxockhead"] > 0 and lexicon["dxmwit"] == lexicon["dimwit"] > 0
+    assert 0 < lexicon["scm"] < lexicon["scum"]
+
+
 def test_labels_of_one_kind(spark, table):
     for rows, toxic in (([("a", 1), ("b", 1)], True), ([("a", 0)], False), ([], False)):
         terms, model = fit(spark.createDataFrame(rows, "text string, label int"))
