@@ -27,10 +27,8 @@ MAX_TERMS = 20_000
 MIN_TEXTS = 3
 MIN_WEIGHT = 1.0
 STEMS = range(4, 9)
-FUZZY_LETTERS = 4
-SHORT_SHARE = 0.5
-# Of a chi-squared value with one degree of freedom: reached by chance by one word in 100,000.
-SIGNIFICANT = 20
+FUZZY_LETTERS = 5
+FUZZY_SHARE = 0.7
 CONTEXT = 12
 REMEMBERED_WORDS = 500_000
 
@@ -57,8 +55,7 @@ def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, fl
     """Terms of toxic texts and their weights, from ``text`` and ``label`` (0 or 1).
 
     The weight is the logarithm of how many times likelier the term is in toxic texts, less one
-    standard error.  At most ``max_terms`` of the highest weights are returned.  Whole words end in
-    ``$``, or in ``.`` if they may be toxic by chance and so don't stand for their misspellings.
+    standard error.  At most ``max_terms`` of the highest weights are returned.
     """
     totals = labelled.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = (totals[0] or 0), totals[1] - (totals[0] or 0)
@@ -68,13 +65,7 @@ def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, fl
     p, n = F.col("p") + 0.5, F.col("n") + 0.5
     odds = F.log(p / (toxic + 1)) - F.log(n / (clean + 1))
     weight = (odds - F.sqrt(1 / p + 1 / n)).alias("weight")
-    # Likelihood ratio against a term that is as frequent in clean texts as in toxic ones.
-    share, texts = toxic / max(1, toxic + clean), F.col("p") + F.col("n")
-    ratio = 2 * F.col("p") * F.log(F.col("p") / (texts * share)) + F.when(
-        F.col("n") > 0, 2 * F.col("n") * F.log(F.col("n") / (texts * (1 - share)))
-    ).otherwise(0)
-    term = F.when(ratio >= SIGNIFICANT, F.col("term")).otherwise(F.translate("term", "$", ".")).alias("term")
-    found = counts.where(F.col("p") >= MIN_TEXTS).select(term, weight).where(F.col("weight") > MIN_WEIGHT)
+    found = counts.where(F.col("p") >= MIN_TEXTS).select("term", weight).where(F.col("weight") > MIN_WEIGHT)
     return {r["term"]: r["weight"] for r in found.orderBy(F.desc("weight"), "term").limit(max_terms).collect()}
 
 
@@ -84,23 +75,23 @@ class Lexicon(dict):
     def __init__(self, terms: dict[str, float]):
         super().__init__()
         self.terms = terms
+        strong = FUZZY_SHARE * max(terms.values(), default=0)
         self.trie: dict = {}
         self.halves: set[str] = set()
         for term, weight in terms.items():
             word = term[:-1]
-            if term[-1] == "$" and len(word) >= FUZZY_LETTERS:
+            if term[-1] == "$" and len(word) >= FUZZY_LETTERS and weight >= strong:
                 node = self.trie
                 for letter in word:
                     node = node.setdefault(letter, {})
-                # One error turns many a short word into another.
-                node["$"] = weight if len(word) > FUZZY_LETTERS else SHORT_SHARE * weight
+                node["$"] = weight
                 self.halves |= {word[: len(word) // 2] + "*", "*" + word[len(word) // 2 :]}
 
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         known = self.terms.get
-        weight = max(known(word + "$", 0), known(word + ".", 0), *[known(word[:n], 0) for n in STEMS if n <= len(word)], 0)
+        weight = max(known(word + "$", 0), *[known(word[:n], 0) for n in STEMS if n <= len(word)], 0)
         if not weight and self.may_be_misspelled(word):
             weight = self.misspelled(word)
         self[word] = weight
