@@ -199,3 +199,36 @@ def batch_audit(updates: DataFrame, incidents: DataFrame, late_hours: float = 48
         "unknown_incident",
         "bad_op",
     )
+
+
+def with_version_at_change(updates: DataFrame, incidents: DataFrame, columns: Sequence[str] = CHANGE_FIELDS) -> DataFrame:
+    """Each distinct change with the incident as last exported before it, or at the same moment.
+
+    ``version_updated_on`` and an ``old_`` column for each of ``columns`` are null when there was no
+    version yet.  The versions of an incident, copies taken once, come together in one row, so the
+    join is on the incident alone; Spark splits the changes of an incident that has very many.
+    """
+    version = F.struct("updated_on", *columns)
+    versions = incidents.groupBy("incident_id").agg(F.collect_set(version).alias("_versions"))
+    valid = F.array_max(F.filter("_versions", lambda v: v["updated_on"] <= F.col("change_ts")))
+    joined = updates.dropDuplicates(["update_id"]).join(versions, "incident_id", "left").withColumn("_valid", valid)
+    return joined.select(
+        *updates.columns,
+        F.col("_valid.updated_on").alias("version_updated_on"),
+        *[F.col(f"_valid.{c}").alias(f"old_{c}") for c in columns],
+    )
+
+
+def change_bursts(updates: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Bursts of changes to one incident, each less than ``gap_hours`` after the one before.
+
+    Returns ``burst_start``, ``burst_end`` and ``changes`` for each; redeliveries count once.
+    """
+    # Session windows still join what comes exactly the gap later.
+    gap = f"{gap_hours * 3_600_000_000 - 1} microseconds"
+    return (
+        updates.dropDuplicates(["update_id"])
+        .groupBy("incident_id", F.session_window("change_ts", gap))
+        .agg(F.min("change_ts").alias("burst_start"), F.max("change_ts").alias("burst_end"), F.count("*").alias("changes"))
+        .select("incident_id", "burst_start", "burst_end", "changes")
+    )

@@ -6,7 +6,7 @@ small record naming the folders.  A unit is done exactly when a record names its
 
 * a stop before the record leaves only unreferenced folders, which readers never see, and the
   units are redone by the next run into new ones;
-* a restart leaves out the rows of committed units with one anti-join;
+* a restart finds new units from one column, and reads only the range that holds them;
 * a rerun with nothing new appends nothing.
 
 How many commits a run takes follows from the number of rows, not of units, and no list of units
@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,12 +57,19 @@ class CommitLog:
         return table.select(*schema.names)
 
     def pending(self, rows: DataFrame, unit: str, rows_per_commit: int = ROWS_PER_COMMIT) -> Iterator[DataFrame]:
-        """Rows of units not committed yet, in as many parts of whole units as their number asks for."""
+        """Rows of units not committed yet, in as many parts of whole units as their number asks for.
+
+        Units come in ascending order.  They are found from the column ``unit`` alone; a part is then
+        read by a range of units, so that Parquet row groups with committed ones only are left out.
+        """
         done = self.read_outputs("units", UNIT_SCHEMA).select(F.col("unit").alias("_unit"))
-        left = rows.join(done, F.col(unit).cast("string") == F.col("_unit"), "left_anti")
-        parts = -(-left.count() // rows_per_commit)
-        for part in range(parts):
-            yield left.where(F.pmod(F.xxhash64(unit), F.lit(parts)) == part)
+        new = F.col(unit).cast("string") == F.col("_unit")
+        sizes = rows.groupBy(unit).count().join(done, new, "left_anti")
+        # One row for each new unit, so one task can add them up.
+        before = F.sum("count").over(Window.orderBy(unit)) - F.col("count")
+        parts = sizes.select(unit, F.floor(before / rows_per_commit).alias("part")).groupBy("part")
+        for r in parts.agg(F.min(unit).alias("first"), F.max(unit).alias("last")).orderBy("part").collect():
+            yield rows.where(F.col(unit).between(r["first"], r["last"])).join(done, new, "left_anti")
 
     def commit(
         self, part: DataFrame, unit: str, write: Callable[[DataFrame, Callable[[str], str]], list[str]],

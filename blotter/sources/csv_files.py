@@ -1,20 +1,37 @@
 """Reading incident export files as CSV, malformed records included.
 
 Exports are comma-separated with a header and double-quoted fields, where two quotes inside a field
-stand for one.  Spark's CSV reader would turn a value that doesn't fit its column into a null and
-join lines after an open quote.  So the reader only skips headers and blank lines here, and records
-are judged and typed by the rules of the line ingest; nothing is inferred.
+stand for one.  Spark's CSV reader would turn a value that doesn't fit its column into a null, join
+lines after an open quote, and take the first record for the header where line 1 is blank.  So files
+are read as text, the first line of each is dropped, and records are judged and typed by the rules of
+the line ingest; nothing is inferred.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.sources.feed import FIELD_COLUMNS, parsed_lines
 
-# A separator that no export holds, and no quotes: each line is one value.
-WHOLE_LINES = {"header": True, "sep": "\u0001", "quote": "", "lineSep": "\n", "maxCharsPerColumn": -1}
+
+def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each file; ``block`` is where in its file the part holding a line begins.
+
+    Spark reads the lines of a part in order, so the first line is the first one of the part at 0.
+    """
+    before = None
+    for batch in batches:
+        if batch.num_rows:
+            files = batch.column("file_name")
+            previous = pa.concat_arrays([pa.array([before], files.type), files.slice(0, len(files) - 1)])
+            new = pc.fill_null(pc.not_equal(files, previous), True)
+            yield batch.filter(pc.invert(pc.and_(new, pc.equal(batch.column("block"), 0))))
+            before = files[-1].as_py()
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -22,11 +39,13 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A good record fills the incident columns.  Any other has its whole line in ``corrupt_record``
     and null in the incident columns.  ``file_name`` is the folder value of that name when files are
-    kept in ``file_name=...`` folders, or else the file's path.
+    kept in ``file_name=...`` folders, or else the file's path.  The first line of a file is its
+    header, whatever it holds.
     """
-    lines = spark.read.schema("line string").options(**WHOLE_LINES).csv(path)
-    if "file_name" not in lines.columns:
-        lines = lines.withColumn("file_name", F.input_file_name())
+    files = spark.read.schema("line string").option("lineSep", "\n").text(path)
+    name = F.col("file_name") if "file_name" in files.columns else F.col("_metadata.file_path")
+    rows = files.select(name.cast("string").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), "line")
+    lines = rows.mapInArrow(without_first_lines, rows.schema)
     records = parsed_lines(lines.select("file_name", F.lit(2).alias("line_no"), "line"))
     text = F.regexp_replace("line", r"\r\z", "")
     good = F.col("kind") == "good"

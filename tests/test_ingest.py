@@ -132,3 +132,39 @@ def test_export_csv_file_round_trip(spark, scratch_dir):
     assert rows[0].incident_id == 7 and rows[0].description == 'X "q", y' and rows[0].location_description == "A, B, C"
     assert rows[0].arrest is True and rows[0].longitude == -87.6
     assert rows[1].incident_id == 7 and rows[1].beat is None and rows[1].domestic is True
+
+
+def test_no_record_is_taken_for_a_header(spark, scratch_dir):
+    from blotter.sources.csv_files import read_export_csv
+
+    record = "{},AB,01/02/2020 12:05:00 AM,B,0110,THEFT,D,L,true,false,1,1,1,1,06,2020,41.5,-87.6"
+    starts = {"blank": "", "spaces": "  ", "header": feed.HEADER_LINE, "other": "made up for the test"}
+    for i, (name, first) in enumerate(starts.items()):
+        with open(f"{scratch_dir}/{name}.csv", "w") as fh:
+            fh.write("\n".join([first, *[record.format(10 * i + k) for k in range(3)], feed.HEADER_LINE]) + "\n")
+    for size in ("128m", "100"):  # whole files, and files read in many parts
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found = read_export_csv(spark, scratch_dir).collect()
+        assert sorted(r.incident_id for r in found if not r.corrupt_record) == [10 * i + k for i in range(4) for k in range(3)]
+        assert [r.corrupt_record for r in found if r.corrupt_record] == [feed.HEADER_LINE] * 4
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_restart_reads_the_range_of_new_files(spark, scratch_dir):
+    from blotter.plans.commits import CommitLog
+
+    table = f"{scratch_dir}/lines.parquet"
+    spark.range(1000).selectExpr("format_string('f%03d', id DIV 10) AS file_name", "id AS line_no", "'x' AS line").write.parquet(table)
+    lines, log = spark.read.parquet(table), CommitLog(spark, f"{scratch_dir}/out")
+
+    def write(part, folder):
+        part.write.parquet(folder("lines"))
+        return ["lines"]
+
+    log.commit(lines.where("file_name NOT IN ('f050', 'f052')"), "file_name", write)
+    (left,) = log.pending(lines, "file_name")
+    assert {r[0] for r in left.select("file_name").distinct().collect()} == {"f050", "f052"} and left.count() == 20
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(file_name,f050)" in plan and "LessThanOrEqual(file_name,f052)" in plan
+    parts = [sorted({r[0] for r in p.collect()}) for p in log.pending(lines, "file_name", rows_per_commit=10)]
+    assert parts == [["f050"], ["f052"]]
