@@ -97,15 +97,19 @@ def metrics_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
     return cells.withColumn("n_scored", F.col("n_pos") + F.col("n_neg")).select("*", *weighted_metrics_columns())
 
 
-def roc_auc_value(scored: DataFrame, score: str = "score", label: str = "label") -> float | None:
-    """Exact area under the ROC curve of ``score`` against a 0/1 ``label``; None with one class."""
+def roc_auc_value(scored: DataFrame, score: str = "score", label: str = "label", num_bins: int = 0) -> float | None:
+    """Area under the ROC curve of ``score`` against a 0/1 ``label``; None with one class.
+
+    It is exact by default.  With ``num_bins`` the curve is drawn through about as many points, which
+    is cheaper where scores are all different.
+    """
     counts = scored.agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     ).first()
     if not counts["pos"] or not counts["neg"]:
         return None
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
+        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=num_bins
     )
     data = scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))
     return float(evaluator.evaluate(data))

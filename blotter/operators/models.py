@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import features as feat
-from blotter.operators.metrics import evaluate
+from blotter.operators.metrics import evaluate, metrics_of_counts
 from blotter.operators.prepare import drop_incomplete, prepare_incidents
 from blotter.operators.sampling import keyed_sample, keyed_split
 
@@ -74,11 +74,11 @@ def model_input(
 
 @dataclass
 class ArrestModelling:
-    """Train/test data of one keyed split, shared by every model.
+    """Train/test data of one split, shared by every model.
 
-    The rows are persisted as they are (memory, spilling to disk) and encoded as they are read; the
-    cache is full before anything is fitted, so that fitting times hold nothing else.  Call
-    :meth:`release` when done.
+    Rows are encoded as they are read.  :meth:`from_incidents` persists them (memory, spilling to
+    disk) and fills the cache before anything is fitted, so that fitting times hold nothing else.
+    Call :meth:`release` when done.
     """
 
     train_raw: DataFrame
@@ -87,26 +87,35 @@ class ArrestModelling:
     train: DataFrame
     test: DataFrame
     n_categories: int
+    cached: DataFrame | None = None
     fitted: dict = field(default_factory=dict)
     fit_seconds: dict = field(default_factory=dict)
 
     @classmethod
     def from_incidents(
         cls, incidents: DataFrame, fraction: float = 0.05, train_fraction: float = 0.8, seed: int = SEED,
-        extra: tuple[str, ...] = (),
+        extra: tuple[str, ...] = (), max_train_rows: int | None = None,
     ):
-        split = model_input(incidents, fraction, train_fraction, seed, extra)
-        train_raw = split.where(F.col("split") == "train").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
-        test_raw = split.where(F.col("split") == "test").drop("split").persist(StorageLevel.MEMORY_AND_DISK)
-        labels = train_raw.agg(F.countDistinct("label").alias("k")).first()["k"]
-        test_raw.count()
-        if labels < 2:
+        split = model_input(incidents, fraction, train_fraction, seed, extra).persist(StorageLevel.MEMORY_AND_DISK)
+        train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+        return cls.from_rows(train, test, max_train_rows, split)
+
+    @classmethod
+    def from_rows(cls, train: DataFrame, test: DataFrame, max_train_rows: int | None = None, cached: DataFrame | None = None):
+        """Training rows, and test rows with any other columns; both are read once for each model.
+
+        Every boosting round reads all training rows.  ``max_train_rows`` bounds them for very large
+        tables: about as many are then drawn by incident.  By default all are used.
+        """
+        counts = train.agg(F.countDistinct("label").alias("labels"), F.count("*").alias("rows")).first()
+        if counts["labels"] < 2:
             raise ValueError("training rows hold a single arrest class; a classifier cannot be fitted")
-        indexer = feat.fit_indexer(train_raw)
+        if max_train_rows is not None and counts["rows"] > max_train_rows:
+            train = keyed_sample(train, max_train_rows / counts["rows"], f"fit:{SEED}")
+        indexer = feat.fit_indexer(train)
         assembler = feat.feature_assembler()
-        train = assembler.transform(indexer.transform(train_raw))
-        test = assembler.transform(indexer.transform(test_raw))
-        return cls(train_raw, test_raw, indexer, train, test, feat.category_count(indexer))
+        encoded = [assembler.transform(indexer.transform(rows)) for rows in (train, test)]
+        return cls(train, test, indexer, *encoded, feat.category_count(indexer), cached)
 
     def fit(self, name: str, gbt_rounds: int = 50):
         if name not in self.fitted:
@@ -130,9 +139,14 @@ class ArrestModelling:
         m["fit_seconds"] = self.fit_seconds[name]
         return m
 
+    def metrics_of_counted(self, name: str) -> dict:
+        """AUC, confusion cells and weighted metrics where a test row stands for ``n`` rows, ``pos`` of them arrests."""
+        scored = self.score(name).select(F.col("probability").alias("score"), "n", "pos")
+        return metrics_of_counts(scored, []).first().asDict()
+
     def release(self) -> None:
-        for df in (self.train_raw, self.test_raw):
-            df.unpersist()
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 METRIC_ROW_SCHEMA = T.StructType(

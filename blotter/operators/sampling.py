@@ -15,7 +15,7 @@ from blotter.functions.keyed import keyed_draw_below
 BASIS_POINTS = 10_000
 
 
-def keyed_sample(df: DataFrame, fraction: float = 0.05, seed: int = 42, key: str = "incident_id") -> DataFrame:
+def keyed_sample(df: DataFrame, fraction: float = 0.05, seed: int | str = 42, key: str = "incident_id") -> DataFrame:
     """Rows whose ``H('sample:<seed>', key) mod 10000 < fraction * 10000``."""
     return df.where(keyed_draw_below(f"sample:{seed}", key, round(fraction * BASIS_POINTS)))
 
