@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, exact_dedup, html_text, packing, quality_rules, repeated_spans, sharding, simhash, toxicity, warc_zip
+from blotter.llm import (
+    byte_bpe,
+    exact_dedup,
+    filter_audit,
+    html_text,
+    packing,
+    quality_rules,
+    repeated_spans,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+    warc_zip,
+)
 from blotter.llm.common import read
 
 
@@ -101,3 +114,18 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, *toxicity.fit(labelled)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    return filter_audit.audit_filters(docs, read(spark, base_dir, "labels"))
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compact files, read them back and list what they hold."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    written = token_files.write_token_files(read(spark, base_dir, "documents"), definition)
+    return token_files.read_token_files(*written, with_ids=False).withColumnRenamed("id", "doc_id")
