@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import (
     byte_bpe,
+    conversation_trie,
     exact_dedup,
     filter_audit,
     html_text,
@@ -129,3 +130,8 @@ def stored_token_ids(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
         definition = file.read()
     written = token_files.write_token_files(read(spark, base_dir, "documents"), definition)
     return token_files.read_token_files(*written, with_ids=False).withColumnRenamed("id", "doc_id")
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trie of all conversations, each with an opening shared within its group."""
+    return conversation_trie.prefix_trie(*conversation_trie.with_shared_openings(read(spark, base_dir, "conversations")))
