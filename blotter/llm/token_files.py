@@ -43,6 +43,7 @@ LONG_SPACE = re.compile(r"\s{100000}")
 END_OF_DOCUMENT = 0
 BYTES_A_FILE = 1 << 26
 TOKENS_A_BLOCK = 1 << 20
+FAN_IN = 64
 HEADER = struct.Struct("<4sIQQ")  # mark, documents, ids, bytes of data
 PLACE = struct.Struct("<QQQ")  # offset, length, ids in the file before the block
 MARK = b"IDS1"
@@ -203,6 +204,33 @@ def write_plain(docs: DataFrame, definition: str, folder: str, id_col: str, text
     return stored(ordered.mapInArrow(batches, "part long, path string, n long, ids array<long>, counts array<long>"), "token_files")
 
 
+def most_frequent_first(counts: DataFrame) -> np.ndarray:
+    """Ids by their total counts; equal ones by id.
+
+    Each row of ``counts`` has the distinct ``ids`` of a file and how often each occurs.  Rows are added
+    up ``FAN_IN`` at a time until one is left, so a task and the driver only ever hold that many vocabularies.
+    """
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in source:
+            for ids, counts in zip(batch.column("ids"), batch.column("counts")):
+                ids, counts = ids.values.to_numpy(), counts.values.to_numpy()
+                total = np.pad(total, (0, max(0, int(ids.max(initial=-1)) + 1 - len(total))))
+                total[ids] += counts
+        used = np.flatnonzero(total)
+        longs = pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([x], longs) for x in (used, total[used])], ["ids", "counts"])
+
+    left = counts.count()
+    while left > 1:
+        left = -(-left // FAN_IN)
+        counts = stored(counts.repartition(left).mapInArrow(batches, "ids array<long>, counts array<long>"), "token_files")
+    found = counts.first()
+    ids, n = (np.array(x, np.int64) for x in (found or ([], [])))
+    return ids[np.lexsort((ids, -n))].astype(np.uint32)
+
+
 def write_token_files(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> tuple[str, DataFrame]:
     """Write the ids of all texts; return the folder, and its files as ``path``, ``n`` and ``before``.
 
@@ -213,8 +241,7 @@ def write_token_files(docs: DataFrame, definition: str, id_col: str = "doc_id",
     """
     plain, folder = new_folder(docs), new_folder(docs)
     files = write_plain(docs, definition, plain, id_col, text_col)
-    used = files.select(F.explode(F.arrays_zip("ids", "counts")).alias("x")).groupBy("x.ids").agg(F.sum("x.counts").alias("n"))
-    by_rank = np.array([r["ids"] for r in used.orderBy(F.desc("n"), "ids").collect()], np.uint32)  # a vocabulary at most
+    by_rank = most_frequent_first(files.select("ids", "counts"))
     store, inner = fs.FileSystem.from_uri(f"{folder}/ranks")
     with store.open_output_stream(inner) as out:
         out.write(by_rank.tobytes())

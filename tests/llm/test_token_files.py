@@ -53,3 +53,10 @@ def test_a_frequent_id_takes_one_byte(table, definition):
     folder, files = token_files.write_token_files(table(rows), definition)
     path = files.first()["path"]
     assert os.path.getsize(path.removeprefix("file:")) < 1.3 * 20 * 2002
+
+
+def test_counts_are_added_up_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FAN_IN", 3)
+    counts = spark.createDataFrame([([i % 5, 7, 50_000], [i, 3, 1]) for i in range(20)], "ids array<long>, counts array<long>")
+    # Ids 0 to 4 occur 30, 34, 38, 42 and 46 times, 7 sixty times and 50,000 twenty times.
+    assert token_files.most_frequent_first(counts).tolist() == [7, 4, 3, 2, 1, 0, 50_000]
