@@ -8,6 +8,7 @@ there up to the body is the threshold for other parts of the page to belong to t
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -58,17 +59,19 @@ class Page(HTMLParser):
         self.tags, self.parents, self.skipped, self.marks = ["body"], [0], [False], [0.0]
         self.texts: list[tuple[int, int, str]] = []
         self.open, self.block = [0], 0
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where in ``open`` the elements of a name are
         self.feed(html)
         self.close()
 
+    def innermost(self, names: tuple[str, ...]) -> int:
+        """How deep the innermost open element of these names is; 0 when there is none."""
+        return max([self.depths[name][-1] for name in names if self.depths[name]], default=0)
+
     def close_open(self, names: tuple[str, ...], barrier: tuple[str, ...] = ()) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in names:
-                del self.open[depth:]
-                return
-            if tag in barrier:
-                return
+        depth = self.innermost(names)
+        if depth > self.innermost(barrier):
+            while len(self.open) > depth:
+                self.depths[self.tags[self.open.pop()]].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -86,10 +89,11 @@ class Page(HTMLParser):
         self.skipped.append(self.skipped[parent] or self.is_furniture(tag))
         self.marks.append(self.mark(attrs))
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(len(self.tags) - 1)
 
     def is_furniture(self, tag: str) -> bool:
-        return tag in SKIPPED or (tag == "header" and not any(self.tags[i] in ARTICLES for i in self.open))
+        return tag in SKIPPED or (tag == "header" and not self.innermost(tuple(ARTICLES)))
 
     @staticmethod
     def mark(attrs: list[tuple[str, str | None]]) -> float:
@@ -183,7 +187,7 @@ def content_of(page: Page) -> list[bool]:
         best = articles[-1]
     elif sums[best] == 0:
         best = 0
-    kept = [False] * count
+    kept, path = [False] * count, set(path)
     for i in range(count):
         beside = not articles and i and parents[i] in path and i not in path and density[i] >= threshold
         kept[i] = not page.skipped[i] and (i == best or bool(i and kept[parents[i]]) or bool(beside))

@@ -2,21 +2,23 @@
 
 Documents with the same text are linked.  Linked documents start in hashed shards; in each round
 a join tells every one where the others of its group are, and those that would gain move there as
-far as the shard's quota has room.  Unlinked documents cost nothing wherever they lie, so they
-level the shards at the end and row counts differ by one at most.
+far as the shard's quota has room.  When no room is left, two shards exchange documents in equal
+numbers, until no one who wants to go finds a partner.  Unlinked documents cost nothing wherever they
+lie, so they level the shards at the end and row counts differ by one at most.
 
-What the driver reads are counts per shard, and per shard and one of ``STEPS`` priorities: a few
-thousand numbers at any input size.
+What the driver reads are counts per shard and pair of shards: a few numbers at any input size.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.common import stored
 
-ROUNDS = 6
 STEPS = 256
 
 
@@ -29,42 +31,72 @@ def _lookup(values: list[int], index: Column) -> Column:
     return F.array(*[F.lit(int(v)).cast("long") for v in values])[index]
 
 
-def _share_of_moves(wishes: DataFrame, room: list[int]) -> DataFrame:
-    """Of ``wishes`` (``target``, ``step``), the steps that fit into the room of their target."""
-    in_order = Window.partitionBy("target").orderBy("step")
-    return (
-        wishes.groupBy("target", "step")
-        .agg(F.count("*").alias("n"))
-        .withColumn("upto", F.sum("n").over(in_order))
-        .where(F.col("upto") <= _lookup(room, F.col("target")))
-        .select("target", "step")
-    )
-
+def exchange(wanted: list[list[int]], room: list[int]) -> list[list[int]]:
+    """How many rows may move from each shard to each other, given how many want to and the free room.
 
-def propagate(linked: DataFrame, room_for: list[int], rounds: int = ROUNDS) -> DataFrame:
+    Rows move in circles, so that each shard gives as many as it takes, or along chains that end in
+    free room.  The last place of the matrix stands for that room.
+    """
+    n = len(room)
+    left = [[*row, 0] for row in wanted] + [[sum(map(sum, wanted))] * n + [0]]
+    for s, free in enumerate(room):
+        left[s][n] = free
+    given = [[0] * (n + 1) for _ in range(n + 1)]
+    for start, end in product(range(n + 1), repeat=2):
+        while left[start][end]:
+            path = shortest_path(left, end, start)
+            if path is None:
+                break
+            circle = list(zip([start, *path], path))
+            size = min(left[a][b] for a, b in circle)
+            for a, b in circle:
+                left[a][b] -= size
+                given[a][b] += size
+    return [row[:n] for row in given[:n]]
+
+
+def shortest_path(left: list[list[int]], start: int, end: int) -> list[int] | None:
+    """The shards from ``start`` to ``end`` over pairs with something left, or None."""
+    paths = deque([[start]])
+    seen = {start}
+    while paths:
+        path = paths.popleft()
+        if path[-1] == end:
+            return path
+        for shard, n in enumerate(left[path[-1]]):
+            if n and shard not in seen:
+                seen.add(shard)
+                paths.append([*path, shard])
+    return None
+
+
+def propagate(linked: DataFrame, room_for: list[int]) -> DataFrame:
     """Move rows of ``linked`` (``rid``, ``link``, ``shard``) towards others with their ``link``.
 
-    No shard takes more rows than ``room_for`` names.  Rows only ever move to a shard that holds
-    more of their group, or as many and comes first for that group.
+    Rows only ever move to a shard that holds more of their group, or as many and comes first for
+    that group in this round.  First they fill the room that ``room_for`` leaves, then they swap places.
     """
-    shards = len(room_for)
-    for turn in range(rounds):
+    shards, turn, swap = len(room_for), 0, False
+    while True:
         held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
         room = [max(0, q - held.get(s, 0)) for s, q in enumerate(room_for)]
-        if not any(room):
-            break
         groups = stored(
             linked.groupBy("link").agg(
                 F.array(*[F.count(F.when(F.col("shard") == s, 1)) for s in range(shards)]).alias("members")
             ),
             "sharding",
         )
-        # Full shards can't take anyone; the last term settles ties, for each group another way.
+
+        def tie(shard: Column) -> Column:
+            """Settles ties, for each group and round another way."""
+            return F.xxhash64("link", shard, F.lit(turn))
+
+        # Full shards can't take anyone but in exchange.
         appeal = F.array(
             *[
                 F.struct(
-                    (F.col("members")[s] if room[s] else F.lit(-1).cast("long")).alias("n"),
-                    F.xxhash64("link", F.lit(s)).alias("tie"),
+                    (F.col("members")[s] if swap or room[s] else F.lit(-1).cast("long")).alias("n"),
+                    tie(F.lit(s)).alias("tie"),
                     F.lit(s).alias("shard"),
                 )
                 for s in range(shards)
@@ -73,24 +105,34 @@ def propagate(linked: DataFrame, room_for: list[int], rounds: int = ROUNDS) -> D
         best = groups.select("link", "members", F.array_max(appeal).alias("best"))
         there, here = F.col("best.n"), F.col("members")[F.col("shard")]
         gains = (F.col("best.shard") != F.col("shard")) & (
-            (there > here) | ((there == here) & (F.col("best.tie") > F.xxhash64("link", "shard")))
+            (there > here) | ((there == here) & (F.col("best.tie") > tie(F.col("shard"))))
         )
         step = F.pmod(F.xxhash64("rid", F.lit(turn)), F.lit(STEPS))
         wishes = linked.join(best, "link").select(
             "rid", "link", "shard", F.when(gains, F.col("best.shard")).alias("target"), step.alias("step")
         )
         wishes = stored(wishes, "sharding")
-        # At most shards * STEPS rows.
-        granted = F.broadcast(_share_of_moves(wishes.where("target IS NOT NULL"), room).withColumn("go", F.lit(True)))
+        moves = wishes.where("target IS NOT NULL").groupBy("shard", "target", "step").agg(F.count("*").alias("n"))
+        wanted = [[0] * shards for _ in range(shards)]
+        for r in moves.groupBy("shard", "target").agg(F.sum("n").alias("n")).collect():
+            wanted[r["shard"]][r["target"]] = r["n"]
+        allowed = F.array(*[F.lit(n).cast("long") for row in exchange(wanted, room) for n in row])
+        upto = F.sum("n").over(Window.partitionBy("shard", "target").orderBy("step"))
+        granted = moves.withColumn("upto", upto).where(F.col("upto") <= allowed[F.col("shard") * shards + F.col("target")])
+        # At most shards * shards * STEPS rows.
+        granted = stored(granted.select("shard", "target", "step", F.lit(True).alias("go")), "sharding")
+        turn += 1
+        if granted.isEmpty():
+            if swap:
+                return linked
+            swap = True
+            continue
         linked = stored(
-            wishes.join(granted, ["target", "step"], "left").select(
+            wishes.join(F.broadcast(granted), ["shard", "target", "step"], "left").select(
                 "rid", "link", F.when(F.col("go"), F.col("target")).otherwise(F.col("shard")).alias("shard")
             ),
             "sharding",
         )
-        if wishes.where("target IS NOT NULL").isEmpty():
-            break
-    return linked
 
 
 def numbered(rows: DataFrame, first: Column) -> DataFrame:
@@ -136,7 +178,7 @@ def levelled(rows: DataFrame, room_for: list[int]) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS
+    docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per row of ``docs``: id, ``size``, ``text_crc32``, ``link``, ``shard`` and ``slot``.
 
@@ -160,7 +202,7 @@ def assign_shards(
     start = F.pmod(F.xxhash64("rid"), F.lit(shards)).cast("int").alias("shard")
     repeated = stored(repeated, "sharding")
     linked = stored(rows.join(repeated, "link", "left_semi").select("rid", "link", start), "sharding")
-    linked = propagate(linked, room_for, rounds)
+    linked = propagate(linked, room_for)
     placed = linked.select("rid", "shard", F.lit(0).alias("lone")).unionAll(
         rows.join(repeated, "link", "left_anti").select("rid", start, F.lit(1).alias("lone"))
     )

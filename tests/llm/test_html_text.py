@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from blotter.llm.html_text import extract_text, main_text
@@ -29,6 +31,13 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<p><object><div>", "<ul><li>", "<p>x<b>", "<table><tr><td>", "<section><header>"])
+def test_time_does_not_grow_with_nesting(opening):
+    start = time.process_time()
+    main_text(opening * 100_000 + "deep")
+    assert time.process_time() - start < 2 * opening.count("<")
+
+
 @pytest.mark.parametrize(
     "html",
     [

@@ -1,7 +1,7 @@
 import zlib
 from collections import Counter, defaultdict
 
-from blotter.llm.sharding import assign_shards
+from blotter.llm.sharding import assign_shards, exchange
 
 
 def check(rows, found, shards=8):
@@ -36,3 +36,17 @@ def test_odd_rows_one_text_only_and_empty_table(table, odd_rows):
     copies = [(i, "same") for i in range(21)]
     check(copies, assign_shards(table(copies)).collect())
     assert assign_shards(table([])).count() == 0
+
+
+def test_pairs_meet_when_there_is_nothing_else(table):
+    rows = [(i, f"text {i // 2}") for i in range(4000)]
+    spread = check(rows, assign_shards(table(rows)).collect())
+    assert spread[1] >= 0.95 * 2000
+
+
+def test_exchange_keeps_shards_in_size():
+    wanted = [[0, 5, 0, 2], [0, 0, 4, 0], [3, 0, 0, 0], [0, 0, 0, 0]]
+    # Three go round; of what is left, two find room in the last shard and one in the second.
+    given = exchange(wanted, [0, 1, 0, 2])
+    assert given == [[0, 4, 0, 2], [0, 0, 3, 0], [3, 0, 0, 0], [0, 0, 0, 0]]
+    assert exchange([[0, 9], [0, 0]], [0, 0]) == [[0, 0], [0, 0]]
