@@ -99,7 +99,8 @@ def shared_lines(texts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
     document says.  Where they make up less than ``MIN_OWN`` of the words, the text is a copy with a
     date or a number changed, or nothing but boilerplate; then its rarest line stands for it, which
     copies have in common.  A line is shared when ``min_documents`` texts that hold it say different
-    things, so a group of copies counts once, however large it is.
+    things, so a group of copies counts once, however large it is.  Of texts with next to nothing of
+    their own that say the same, one stays as it is, and all frequent lines of the others are shared.
     """
     lines = texts.select("key", "host", F.inline("lines"))
     frequent = stored(
@@ -107,14 +108,15 @@ def shared_lines(texts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
         "quality_rules",
     )
     own = F.col("texts").isNull()
+    has_own = F.sum(F.when(own, F.col("n")).otherwise(0)) >= MIN_OWN * F.sum("n")
     says = F.when(
-        F.sum(F.when(own, F.col("n")).otherwise(0)) >= MIN_OWN * F.sum("n"),
+        has_own,
         F.min(F.when(own, F.struct((-F.col("n")).alias("order"), "line"))),
     ).otherwise(F.min(F.when(~own, F.struct(F.col("texts").alias("order"), "line"))))
     holders = stored(
         on_lines(lines, frequent, "left")
         .groupBy("key", "host")
-        .agg(F.xxhash64(says).alias("content"), F.collect_list(F.when(~own, F.col("line"))).alias("common"))
+        .agg(has_own.alias("has_own"), F.xxhash64(says).alias("content"), F.collect_list(F.when(~own, F.col("line"))).alias("common"))
         .where(F.size("common") > 0),
         "quality_rules",
     )
@@ -128,7 +130,10 @@ def shared_lines(texts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFr
         .select("host", "line"),
         "quality_rules",
     )
-    found = on_lines(common, shared, "inner")
+    alike = holders.where("NOT has_own")
+    stays = alike.groupBy("host", "content").agg(F.min("key").alias("key")).select("key")
+    repeats = alike.join(stays, "key", "left_anti").select("key", F.explode("common").alias("line"))
+    found = on_lines(common, shared, "inner").select("key", "line").unionAll(repeats)
     return stored(found.groupBy("key").agg(F.collect_list("line").alias("shared")), "quality_rules")
 
 

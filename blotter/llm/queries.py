@@ -110,9 +110,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labelled ones."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = read(spark, base_dir, "labels").where(~held_out & F.col("toxic").isNotNull())
-    labelled = docs.join(labels, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").alias("label"))
-    return toxicity.score_toxicity(docs, *toxicity.fit(labelled)).select(
+    labels = read(spark, base_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    fitted = toxicity.fit(toxicity.labelled_sample(docs, labels))
+    return toxicity.score_toxicity(docs, *fitted).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 

@@ -148,8 +148,11 @@ def cut_out(texts: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def single_strings(pieces: DataFrame, part: int) -> DataFrame:
-    """``(anchor, string, piece, place)`` for the strings of ``pieces`` whose hash falls into ``part``."""
+def single_strings(pieces: DataFrame, part: int, located: bool = False) -> DataFrame:
+    """``(anchor, string, piece, place)`` for the strings of ``pieces`` whose hash falls into ``part``.
+
+    With ``located`` also ``rid`` and ``start``, the place in the whole text.
+    """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
@@ -164,25 +167,32 @@ def single_strings(pieces: DataFrame, part: int) -> DataFrame:
                 strings = Hashes(b"".join(data)).of(starts, starts + LENGTH)
                 own = np.flatnonzero(strings % np.uint64(SLICES) == part)
                 anchor, piece = (some.column(c).to_numpy()[row[own]] for c in ("anchor", "piece"))
-                columns = [pa.array(x) for x in (anchor, strings[own].view(np.int64), piece, place[own])]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "string", "piece", "place"])
+                found = [anchor, strings[own].view(np.int64), piece, place[own]]
+                if located:
+                    rid, first = (some.column(c).to_numpy()[row[own]] for c in ("rid", "first"))
+                    found += [rid, first + place[own]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names)
 
-    return pieces.select("piece", "anchor", "data").mapInArrow(
-        batches, "anchor long, string long, piece long, place long"
-    )
+    names = ["anchor", "string", "piece", "place", *(["rid", "start"] if located else [])]
+    given = pieces.select("piece", "anchor", "data", *(["rid", "first"] if located else []))
+    return given.mapInArrow(batches, ", ".join(f"{n} long" for n in names))
 
 
-def repeated_in(pieces: DataFrame) -> DataFrame:
+def repeated_in(pieces: DataFrame, keep_first: bool) -> DataFrame:
     """``(rid, first, last)``: for each piece its first and last string that occurs twice or more.
 
-    All strings of a piece hold its anchor, so those two cover whatever lies between them.
+    All strings of a piece hold its anchor, so those two cover whatever lies between them.  With
+    ``keep_first`` the first place of a string isn't counted.
     """
+    at = F.struct("rid", F.col("start").alias("first"))
     found = None
     for part in range(SLICES):
-        strings = single_strings(pieces, part)
-        twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "string")
+        strings = single_strings(pieces, part, keep_first)
+        kept = [F.min(at).alias("kept")] if keep_first else []
+        twice = strings.groupBy("anchor", "string").agg(F.count("*").alias("n"), *kept).where("n > 1").drop("n")
         twice = stored(twice, "repeats")
-        places = strings.join(twice.hint("shuffle_hash"), ["anchor", "string"]).groupBy("piece")
+        again = strings.join(twice.hint("shuffle_hash"), ["anchor", "string"])
+        places = (again.where(at != F.col("kept")) if keep_first else again).groupBy("piece")
         places = stored(places.agg(F.min("place").alias("low"), F.max("place").alias("high")), "repeats")
         discard(twice)
         found = places if found is None else found.unionAll(places)
@@ -192,11 +202,12 @@ def repeated_in(pieces: DataFrame) -> DataFrame:
     )
 
 
-def repeated_starts(texts: DataFrame) -> DataFrame:
+def repeated_starts(texts: DataFrame, keep_first: bool = False) -> DataFrame:
     """``(rid, first, last)``: ranges from one string that also starts elsewhere to another.
 
     Strings between the two needn't be repeated, but all their bytes are covered.  ``texts`` has
-    ``rid``, ``text`` in bytes and ``copies``, how often the text occurs.
+    ``rid``, ``text`` in bytes and ``copies``, how often the text occurs.  With ``keep_first`` one place
+    of each string isn't counted.
     """
     runs, times = stored(find_runs(texts), "repeats"), F.sum("copies")
     anchors = runs.groupBy("anchor").agg(times.alias("n"), (F.min("run") != F.max("run")).alias("varied")).where("n > 1")
@@ -207,11 +218,12 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     alike = stored(known.groupBy("anchor", "run").agg(times.alias("n"), F.min(place).alias("one")), "repeats")
     judged = stored(known.join(alike.hint("shuffle_hash"), ["anchor", "run"]).drop("run", "copies"), "repeats")
     discard(known, alike)
-    whole = judged.where("n > 1").select("rid", "first", "last")
+    again = (F.col("n") > 1) & (F.col("one") != place) if keep_first else F.col("n") > 1
+    whole = judged.where(again).select("rid", "first", "last")
     # One of each kind of repeated run stands in for all when single strings are compared.
     doubtful = judged.where(F.col("varied") & ((F.col("n") == 1) | (F.col("one") == place)))
     pieces = cut_out(texts, doubtful).withColumn("piece", F.monotonically_increasing_id())
-    return whole.unionAll(repeated_in(stored(pieces, "repeats")))
+    return whole.unionAll(repeated_in(stored(pieces, "repeats"), keep_first))
 
 
 def removed_spans(ranges: list[dict]) -> np.ndarray:
@@ -232,13 +244,18 @@ def whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", keep_characters: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, text_col: str = "text", keep_characters: bool = False, keep_first: bool = False
+) -> DataFrame:
     """``docs`` without ``text_col`` and with ``n_bytes``, ``kept`` (bytes) and ``spans``.
 
     ``spans`` lists the removed parts of the UTF-8 text from start to end.  With
     ``keep_characters`` a character goes whole or not at all, so that ``kept`` is text again.  Null and short texts
     lose nothing.  Texts that occur twice or more are removed whole when they have ``LENGTH`` bytes.
     Ids play no part: null and repeated ones are rows like any other.
+
+    With ``keep_first`` a string stays at one of its places, so a passage that documents share is left in
+    one of them.  Rows with equal texts are still treated alike.
     """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +276,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", keep_characters: boo
     key = F.unhex(F.md5(text))
     distinct = docs.groupBy(key.alias("key")).agg(F.first(text).cast("binary").alias("text"), F.count("*").alias("copies"))
     texts = stored(distinct.withColumn("rid", F.monotonically_increasing_id()), "repeats")
-    ranges = repeated_starts(texts).groupBy("rid").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    ranges = repeated_starts(texts, keep_first).groupBy("rid").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     cleaned = texts.join(ranges, "rid", "left").select("key", "text", "ranges").mapInArrow(
         batches, "key binary, n_bytes long, kept binary, spans array<struct<start: long, end: long>>"
     )

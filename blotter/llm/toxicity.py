@@ -17,18 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.common import let, stored
 
 MAX_LABELLED = 20_000
-MAX_TERMS = 20_000
 MIN_TEXTS = 3
 MIN_WEIGHT = 1.0
+SURE = 3.0  # standard errors by which a term must be likelier in toxic texts
 STEMS = range(4, 9)
-FUZZY_LETTERS = 5
-FUZZY_SHARE = 0.7
+MIN_LETTERS = 4  # shorter terms have too many neighbours to look for misspellings
+HASH_PARTS = 1 << 20
 CONTEXT = 12
 REMEMBERED_WORDS = 500_000
 
@@ -51,22 +51,32 @@ def terms_of(text: Column) -> Column:
     )
 
 
-def learn_terms(labelled: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, float]:
+def learn_terms(labelled: DataFrame) -> dict[str, float]:
     """Terms of toxic texts and their weights, from ``text`` and ``label`` (0 or 1).
 
     The weight is the logarithm of how many times likelier the term is in toxic texts, less one
-    standard error.  At most ``max_terms`` of the highest weights are returned.
+    standard error.  Terms that toxic texts may hold by chance are left out.  Words that clean texts
+    use as they are have weight 0 where they would pass for a misspelled term.
     """
     totals = labelled.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = (totals[0] or 0), totals[1] - (totals[0] or 0)
     counts = labelled.select("label", F.explode(terms_of(F.col("text"))).alias("term")).groupBy("term").agg(
         F.sum("label").alias("p"), (F.count("*") - F.sum("label")).alias("n")
     )
+    counts = stored(counts.where(F.greatest("p", "n") >= MIN_TEXTS), "toxicity")
     p, n = F.col("p") + 0.5, F.col("n") + 0.5
-    odds = F.log(p / (toxic + 1)) - F.log(n / (clean + 1))
-    weight = (odds - F.sqrt(1 / p + 1 / n)).alias("weight")
-    found = counts.where(F.col("p") >= MIN_TEXTS).select("term", weight).where(F.col("weight") > MIN_WEIGHT)
-    return {r["term"]: r["weight"] for r in found.orderBy(F.desc("weight"), "term").limit(max_terms).collect()}
+    odds, error = F.log(p / (toxic + 1)) - F.log(n / (clean + 1)), F.sqrt(1 / p + 1 / n)
+    found = counts.where((F.col("p") >= MIN_TEXTS) & (odds >= SURE * error) & (odds - error > MIN_WEIGHT))
+    terms = {r["term"]: r["weight"] for r in found.select("term", (odds - error).alias("weight")).collect()}
+
+    def alike(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(terms)
+        for batch in source:
+            near = [t for t in batch.column("term").to_pylist() if t not in terms and lexicon.may_be_misspelled(t[:-1]) and lexicon.misspelled(t[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(near, pa.string())], ["term"])
+
+    words = counts.where((F.col("n") >= MIN_TEXTS) & F.endswith("term", F.lit("$"))).select("term")
+    return terms | {r["term"]: 0.0 for r in words.mapInArrow(alike, "term string").collect()}
 
 
 class Lexicon(dict):
@@ -75,12 +85,11 @@ class Lexicon(dict):
     def __init__(self, terms: dict[str, float]):
         super().__init__()
         self.terms = terms
-        strong = FUZZY_SHARE * max(terms.values(), default=0)
         self.trie: dict = {}
         self.halves: set[str] = set()
         for term, weight in terms.items():
             word = term[:-1]
-            if term[-1] == "$" and len(word) >= FUZZY_LETTERS and weight >= strong:
+            if term[-1] == "$" and len(word) >= MIN_LETTERS and weight:
                 node = self.trie
                 for letter in word:
                     node = node.setdefault(letter, {})
@@ -92,7 +101,7 @@ class Lexicon(dict):
             self.clear()
         known = self.terms.get
         weight = max(known(word + "$", 0), *[known(word[:n], 0) for n in STEMS if n <= len(word)], 0)
-        if not weight and self.may_be_misspelled(word):
+        if not weight and word + "$" not in self.terms and self.may_be_misspelled(word):
             weight = self.misspelled(word)
         self[word] = weight
         return weight
@@ -168,6 +177,28 @@ def measure(rows: DataFrame, terms: dict[str, float]) -> DataFrame:
     return rows.mapInArrow(batches, rows.drop("text").withColumn("features", F.array().cast("array<double>")).schema)
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``text`` and ``label`` of up to about ``max_labelled`` labelled documents, to :func:`fit` on.
+
+    ``labels`` has ``label``, 0 or 1, for some ids.  Documents are chosen by the hashes of their texts,
+    smallest first, and each text once with each label it has.  Only ids and hashes are shuffled; texts
+    are fetched for the few that are chosen.  A null text is an empty one, and a null id has no label.
+    """
+    text, parts = F.coalesce(text_col, F.lit("")), F.lit(HASH_PARTS)
+    hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash"))
+    named = labels.select(F.col(id_col).alias("id"), F.col("label").cast("int").alias("label")).where("label IS NOT NULL")
+    each = hashed.join(named, "id").groupBy("hash", "label").agg(F.min("id").alias("id"))
+    each = stored(each.withColumn("part", F.pmod("hash", parts)), "toxicity")
+    # One row for each part, so one task can add them up.
+    upto = each.groupBy("part").agg(F.count("*").alias("n")).withColumn("upto", F.sum("n").over(Window.orderBy("part")))
+    last = upto.where((F.col("upto") <= max_labelled) | (F.col("upto") == F.col("n"))).agg(F.max("part")).first()[0]
+    chosen = each.where(F.col("part") <= (-1 if last is None else last)).select(F.col("id").alias("_id"), "label")
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("id") == F.col("_id")).select("text", "label")
+
+
 def fit(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[dict[str, float], list[float]]:
     """Terms and model, the intercept first, from ``text`` and ``label``, both null in no row.
 

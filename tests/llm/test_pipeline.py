@@ -20,7 +20,9 @@ def test_every_stage_takes_effect_and_survives_odd_rows(table, odd_rows):
     assert set(quality) == {8, 9, 100, 101, 102, 103, 104, 105}
     assert set(quality) - set(exact) == {101} and set(exact) - set(near) == {9, 105}
     assert set(cleaned) == set(near) and passage in near[102]
-    assert passage not in cleaned[102] + cleaned[103] and cleaned[100] == near[100]
+    # The passage stays in one of the two; the other loses it and the end of the word before, which they share too.
+    assert sorted(passage in cleaned[i] for i in (102, 103)) == [False, True] and cleaned[100] == near[100]
+    assert sum(len(near[i]) - len(cleaned[i]) for i in (102, 103)) == len("x119 " + passage)
     name, pack = corpus_pipeline.STAGES[-1]
     assert {r["doc_id"] for r in pack(docs.sparkSession, docs, "").collect()} == set(cleaned)
 
@@ -58,3 +60,16 @@ def test_no_documents(table):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(docs.sparkSession, docs, ""), "pipeline_test")
         assert docs.count() == 0
+
+
+def test_stages_leave_no_inner_steps_but_the_last(spark, table):
+    rows = [(i, prose(i)) for i in range(5)]
+    docs = table(rows).selectExpr("*", "0L AS n_chars")
+    earlier = []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stored(stage(spark, docs, ""), "pipeline_test")
+        assert all(t.discarded for t in earlier) and docs.count() == 5
+        earlier += corpus_pipeline.inner_steps
+    # A stage that reads what has not been written yet keeps it.
+    unwritten = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert corpus_pipeline.drop_exact_copies(spark, unwritten, "").count() == 5

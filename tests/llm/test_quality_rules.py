@@ -36,7 +36,8 @@ def test_base_rules_and_boilerplate(table):
     rows += [(300, prose(300, 49)), (301, prose(301, 50)), (302, "a b c " * 30), (303, f"{banner}\nelsewhere", "other")]
     verdict = {r["doc_id"]: r for r in apply_quality_rules(table(rows)).collect()}
     assert not any(verdict[i]["kept"] or verdict[i]["base_failed"] for i in range(30))
-    assert all(verdict[i]["kept"] for i in [*range(100, 130), *range(200, 230), 301, 303])
+    assert all(verdict[i]["kept"] for i in [*range(100, 130), 301, 303])
+    assert sum(verdict[i]["kept"] for i in range(200, 230)) == 1
     assert verdict[300]["base_failed"] and verdict[302]["base_failed"]
 
 
@@ -50,9 +51,18 @@ def test_several_shared_lines_beside_a_hot_group_of_copies(table):
     rows += [(100 + i, f"{frame}\n{copied}\nno{i}") for i in range(150)]  # near copies of one article
     rows += [(300 + i, f"{frame}\n{copied}") for i in range(50)]  # and exact ones
     verdict = {r["doc_id"]: r for r in apply_quality_rules(table(rows)).collect()}
-    assert all(r["n_boilerplate_words"] == 100 for r in verdict.values())
-    assert all(r["kept"] == (i >= 100) for i, r in verdict.items())
-    assert all(verdict[i]["text"] == text.removeprefix(frame + "\n") for i, text in rows)
+    texts = dict(rows)
+    kept = {i for i, r in verdict.items() if r["kept"]}
+    assert len({texts[i] for i in kept}) == 1 and min(kept) >= 100  # one version of the article, with its exact copies
+    assert all(verdict[i]["n_boilerplate_words"] == 100 for i in [*range(60), *kept])
+    assert all(verdict[i]["text"] == texts[i].removeprefix(frame + "\n") for i in [*range(60), *kept])
+
+
+def test_pages_of_boilerplate_alone_go_but_for_one(table):
+    menu = "\n".join(" ".join(f"m{k}x{i}" for i in range(40)) for k in range(5))
+    for own in (3, 8, 12):
+        rows = [(i, menu + "\n" + " ".join(f"w{i}x{k}" for k in range(own))) for i in range(200)]
+        assert sum(r["kept"] for r in apply_quality_rules(table(rows)).collect()) <= 1
 
 
 def test_null_host_null_id_and_empty_table(table):

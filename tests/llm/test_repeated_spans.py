@@ -64,3 +64,15 @@ def test_characters_stay_whole(table):
 def test_nothing_to_remove(table, rows):
     found = remove_repeats(table(rows)).collect()
     assert sorted((bytes(r["kept"]).decode() for r in found)) == sorted(t or "" for _, t in rows)
+
+
+def test_one_place_of_each_string_is_kept(table):
+    passage, other = (" ".join(f"{name}{i}" for i in range(80)) for name in ("p", "q"))
+    own = ["a" * 150, "b" * 150, "c" * 150, "d" * 150]
+    rows = [(i, f"{x} {passage} {x}") for i, x in enumerate(own)] + [(9, f"{other} between {other}")]
+    rows += [(11, "e" * 300)]
+    texts = dict(rows)
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeats(table(rows), keep_first=True).collect()}
+    assert sum(passage in kept[i] for i in range(4)) == 1 and all(own[i] in kept[i] for i in range(4))
+    assert kept[9].count(other[20:-20]) == 1 and "between" in kept[9]
+    assert len(kept[11]) >= 1 and sum(kept[i] == texts[i] for i in range(4)) == 1

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm.toxicity import Lexicon, fit, score_toxicity, window_sums
+from blotter.llm.toxicity import Lexicon, fit, labelled_sample, learn_terms, score_toxicity, window_sums
 
 # Mild insults in made-up texts, as the terms to learn.
 INSULTS = ["blockhead", "numbskull", "dimwit"]
@@ -67,3 +67,48 @@ def test_labels_of_one_kind(spark, table):
     for rows, toxic in (([("a", 1), ("b", 1)], True), ([("a", 0)], False), ([], False)):
         terms, model = fit(spark.createDataFrame(rows, "text string, label int"))
         assert terms == {} and (score_toxicity(table([(1, "a")]), terms, model).first()["score"] > 0.5) == toxic
+
+
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_the_automaton_agrees_with_edit_distances():
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abc", k=rng.randrange(3, 8))) for _ in range(2000)]
+    terms = {w: rng.randrange(1, 9) for w in words[:60] if len(w) >= 4}
+    lexicon = Lexicon({f"{w}$": x for w, x in terms.items()})
+    for word in words:
+        near = max([x for w, x in terms.items() if distance(w, word) <= 1], default=0)
+        assert lexicon.misspelled(word) == near and lexicon.may_be_misspelled(word) >= (near > 0)
+
+
+def test_rare_and_short_insults_are_found_misspelled(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(1200):
+        words = [f"w{rng.choice('abcdefghijklmnop')}{rng.choice('qrstuvw')}" for _ in range(40)] + ["crab"] * (i % 3 == 1)
+        if i % 4 == 0:  # a frequent insult, one in every tenth toxic text, and one of four letters
+            words[i % 40] = "numbskull" if i % 40 else "blockhead"
+            words[(i + 7) % 40] = "dolt" if i % 80 == 0 else "numbskull"
+        rows.append((" ".join(words), int(i % 4 == 0)))
+    # Made up: a word of clean texts that is one letter from an insult.
+    rows += [(f"a bolt and wa{c} wb{c}", 0) for c in "qrstuvw"]
+    lexicon = Lexicon(learn_terms(spark.createDataFrame(rows, "text string, label int")))
+    assert all(lexicon[w] > 1 for w in ("dolt", "dollt", "doltt", "dult", "blokhead", "blockheed", "numskull"))
+    assert lexicon["bolt"] == lexicon["crab"] == lexicon["waq"] == 0
+
+
+def test_sample_takes_each_text_once_and_keeps_to_its_size(spark, table):
+    rows = [(i, f"text {i % 3000}") for i in range(6000)] + [(7000 + i, "copy") for i in range(3000)] + [(99_999, None), (None, "x")]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows if i is not None] + [(99_999, None)], "doc_id long, label int")
+    every = labelled_sample(table(rows), labels).collect()
+    assert len(every) == len(set(every)) == 3003  # 3,000 texts, the copies with both labels, and the null text
+    some = labelled_sample(table(rows), labels, max_labelled=500).collect()
+    assert 450 < len(some) <= 500 and set(some) < set(every)
+    assert labelled_sample(table([]), labels).count() == 0
