@@ -86,7 +86,7 @@ class Lexicon(dict):
         super().__init__()
         self.terms = terms
         self.trie: dict = {}
-        self.halves: set[str] = set()
+        self.rests: set[str] = set()
         for term, weight in terms.items():
             word = term[:-1]
             if term[-1] == "$" and len(word) >= MIN_LETTERS and weight:
@@ -94,7 +94,7 @@ class Lexicon(dict):
                 for letter in word:
                     node = node.setdefault(letter, {})
                 node["$"] = weight
-                self.halves |= {word[: len(word) // 2] + "*", "*" + word[len(word) // 2 :]}
+                self.rests |= {word, *[word[:i] + word[i + 1 :] for i in range(len(word))]}
 
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED_WORDS:
@@ -107,10 +107,9 @@ class Lexicon(dict):
         return weight
 
     def may_be_misspelled(self, word: str) -> bool:
-        """One error leaves the first or the second half of a term as it is."""
-        size = len(word)
-        sizes = {(size + d) // 2 for d in (-1, 0, 1)} | {size + d - (size + d) // 2 for d in (-1, 0, 1)}
-        return any(word[:n] + "*" in self.halves or "*" + word[size - n :] in self.halves for n in sizes if 0 < n <= size)
+        """With one error, a word and its term are equal once each has lost a letter at most."""
+        rests = self.rests
+        return word in rests or any([word[:i] + word[i + 1 :] in rests for i in range(len(word))])
 
     def misspelled(self, word: str) -> float:
         """The highest weight of a term with one letter wrong, missing or too many.
