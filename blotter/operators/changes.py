@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import VALID_OPS, normalise_op
@@ -112,10 +112,10 @@ def _latest(cond, value_col: str):
     return F.max(F.when(cond, F.struct(F.col("change_ts"), F.col("update_id"), F.col(value_col).alias("v"))))
 
 
-def change_state(valid_changes: DataFrame) -> DataFrame:
+def change_state(valid_changes: DataFrame, keys: Sequence[str] = ("incident_id",)) -> DataFrame:
     """Aggregate valid changes into one change state per incident (see module docstring)."""
     upsert = F.col("op") == F.lit("upsert")
-    return valid_changes.groupBy("incident_id").agg(
+    return valid_changes.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.max(
             F.struct(F.col("change_ts"), F.col("update_id"), (F.col("op") == F.lit("delete")).alias("v"))
@@ -151,6 +151,31 @@ def apply_state(snapshot: DataFrame, state: DataFrame, carried: Sequence[str] =
     )
 
 
+def change_log(snapshot: DataFrame, merged: DataFrame, valid_changes: DataFrame) -> DataFrame:
+    """What each batch of ``valid_changes``, merged in ascending ``batch_id``, does to the stored incidents.
+
+    ``merged`` is the change state of the batches merged before.  One row per batch and incident whose
+    stored fields it changes: ``action`` is insert, update or delete, with the fields as they are after
+    the batch, null for a delete.  Changes are added up per batch first, so an incident has no more
+    rows to sort than there are batches.
+    """
+    states = merged.withColumn("batch_id", F.lit(None).cast("bigint")).unionByName(
+        change_state(valid_changes, ("batch_id", "incident_id"))
+    )
+    by_batch = Window.partitionBy("incident_id").orderBy(F.asc_nulls_first("batch_id"))
+    latest = [F.max(c).over(by_batch).alias(c) for c in ("last_change", *[f"last_{f}" for f in CHANGE_FIELDS])]
+    steps = states.select("batch_id", "incident_id", *latest).join(snapshot.select("incident_id", *CHANGE_FIELDS), "incident_id")
+    stored = ~F.col("last_change.v")
+    after = [F.when(stored, F.coalesce(F.col(f"last_{f}.v"), F.col(f))).alias(f) for f in CHANGE_FIELDS]
+    exported = F.struct(F.lit(True).alias("stored"), *CHANGE_FIELDS)
+    steps = steps.withColumn("after", F.struct(stored.alias("stored"), *after))
+    steps = steps.withColumn("before", F.coalesce(F.lag("after").over(by_batch), exported))
+    action = F.when(~F.col("after.stored"), "delete").when(~F.col("before.stored"), "insert").otherwise("update")
+    return steps.where(F.col("batch_id").isNotNull() & ~F.col("before").eqNullSafe(F.col("after"))).select(
+        "batch_id", "incident_id", action.alias("action"), *[F.col(f"after.{f}").alias(f) for f in CHANGE_FIELDS]
+    )
+
+
 def merge_updates(snapshot: DataFrame, updates: DataFrame):
     """Batch merge of a raw change feed into a snapshot; returns ``(merged, quarantine)``."""
     valid, quarantine = split_valid_changes(distinct_updates(updates), snapshot.select("incident_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import features as feat
 from blotter.operators import metrics, models, sampling
+from blotter.operators.drift import value_drift
 from blotter.operators.prepare import drop_incomplete, prepare_incidents
 from blotter.plans.common import PREPARED_SQL, keyed_hash_sql, output_dir, tables, write_table
 from blotter.plans.ingest import ingest_lines
@@ -532,6 +533,13 @@ def score_new_exports(spark: SparkSession, base_dir: str, model_path: str | None
     return write_table(scores, f"{out_dir}/scores")
 
 
+def model_input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each export file's model inputs are from the training rows, to tell when to fit anew."""
+    train, _ = _train_test(spark, base_dir)
+    good, _ = ingest_lines(tables(spark, base_dir).feed_lines, output_dir(spark, "model_input_drift"))
+    return value_drift(train, good, ("hour", "primary_type", "district", "domestic_str"), "file_name")
+
+
 def model_scores_by_district(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Mean predicted probability against the actual arrest rate per district, to watch the deployed model."""
     path = model_path or save_scoring_model(spark, base_dir, output_dir(spark, "district_scores") + "/model")

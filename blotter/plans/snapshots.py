@@ -222,6 +222,16 @@ STATE_SCHEMA = T.StructType(
 QUARANTINE_SCHEMA = T.StructType([*UPDATES_SCHEMA.fields, T.StructField("valid_op", T.BooleanType()), T.StructField("reason", T.StringType())])
 
 
+CHANGE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("incident_id", T.LongType()),
+        T.StructField("action", T.StringType()),
+        *[UPDATES_SCHEMA[f] for f in changes.CHANGE_FIELDS],
+    ]
+)
+
+
 def incremental_merge(
     spark: SparkSession,
     base_dir: str,
@@ -229,6 +239,7 @@ def incremental_merge(
     rows_per_commit: int = ROWS_PER_COMMIT,
     stop_after_commits: int | None = None,
     before_commit: Callable[[], None] | None = None,
+    with_change_log: bool = False,
 ) -> DataFrame:
     """Apply new arrival batches of the change feed to a stored snapshot, resumably.
 
@@ -238,6 +249,9 @@ def incremental_merge(
     batches.  Because combining states keeps the latest change per field by
     ``(change_ts, update_id)``, a late change loses to any later one, as in the batch merge.
 
+    ``with_change_log`` also writes what each batch changed, in the same commit; read it with
+    :func:`merge_change_log`.  Set it from the first run on, or the log lacks the batches before.
+
     ``stop_after_commits`` ends the run early and ``before_commit`` is called just before each
     commit; both exist to exercise restarts.
     """
@@ -250,18 +264,28 @@ def incremental_merge(
         log.record({"snapshot": path})
     snapshot = log.read_outputs("snapshot", current.schema)
 
+    def merged_state() -> DataFrame:
+        return changes.combine_states(log.read_outputs("state", STATE_SCHEMA))
+
     def write(part: DataFrame, folder: Callable[[str], str]) -> list[str]:
         judged = changes.judged_changes(changes.distinct_updates(part), snapshot)
         judged.write.parquet(folder("judged"))
-        stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(folder("judged"))
-        changes.change_state(stored.where("reason IS NULL")).write.parquet(folder("state"))
-        return ["state", "judged"]
+        valid = spark.read.schema(QUARANTINE_SCHEMA).parquet(folder("judged")).where("reason IS NULL")
+        changes.change_state(valid).write.parquet(folder("state"))
+        if not with_change_log:
+            return ["state", "judged"]
+        changes.change_log(snapshot, merged_state(), valid).write.parquet(folder("changed"))
+        return ["state", "judged", "changed"]
 
     for part in islice(log.pending(t.updates, "batch_id", rows_per_commit), stop_after_commits):
         log.commit(part, "batch_id", write, before_commit)
 
-    state = changes.combine_states(log.read_outputs("state", STATE_SCHEMA))
-    return changes.apply_state(snapshot, state).select(*changes.MERGED_COLUMNS)
+    return changes.apply_state(snapshot, merged_state()).select(*changes.MERGED_COLUMNS)
+
+
+def merge_change_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Inserts, updates and deletes that each committed batch of :func:`incremental_merge` made."""
+    return CommitLog(spark, out_dir).read_outputs("changed", CHANGE_LOG_SCHEMA)
 
 
 def merge_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -274,3 +298,33 @@ def incremental_update_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     out_dir = output_dir(spark, "incremental_update_merge")
     merged = incremental_merge(spark, base_dir, out_dir)
     return write_table(merged, f"{out_dir}/merged")
+
+
+def store_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each arrival batch changed in the incident store, for copies kept elsewhere to follow."""
+    out_dir = output_dir(spark, "store_change_log")
+    incremental_merge(spark, base_dir, out_dir, with_change_log=True)
+    return merge_change_log(spark, out_dir)
+
+
+def _latest_so_far_sql(field: str) -> str:
+    return f"{_last_value_sql(field)} OVER w AS {field}"
+
+
+STORE_CHANGE_LOG_SQL = f"""
+WITH s AS (SELECT incident_id, arrest, location_description, primary_type, district FROM ({SNAPSHOT_SQL})),
+r AS (SELECT DISTINCT batch_id, incident_id, arg_max(op, (change_ts, update_id)) OVER w = 'delete' AS gone,
+             {', '.join(_latest_so_far_sql(f) for f in changes.CHANGE_FIELDS)}
+      FROM ({VALID_CHANGES_SQL}) WINDOW w AS (PARTITION BY incident_id ORDER BY batch_id)),
+states AS (SELECT NULL AS batch_id, incident_id, false AS gone, {', '.join(changes.CHANGE_FIELDS)} FROM s
+           UNION ALL
+           SELECT r.batch_id, r.incident_id, r.gone,
+                  {', '.join(f'CASE WHEN NOT r.gone THEN COALESCE(r.{f}, s.{f}) END' for f in changes.CHANGE_FIELDS)}
+           FROM r JOIN s ON r.incident_id = s.incident_id),
+steps AS (SELECT *, lag(gone) OVER o AS was_gone,
+                 {' OR '.join(f'{f} IS DISTINCT FROM lag({f}) OVER o' for f in changes.CHANGE_FIELDS)} AS differs
+          FROM states WINDOW o AS (PARTITION BY incident_id ORDER BY batch_id NULLS FIRST))
+SELECT batch_id, incident_id, CASE WHEN gone THEN 'delete' WHEN was_gone THEN 'insert' ELSE 'update' END AS action,
+       {', '.join(changes.CHANGE_FIELDS)}
+FROM steps WHERE batch_id IS NOT NULL AND (gone <> was_gone OR differs)
+"""

@@ -1,4 +1,4 @@
-"""Reading incident export files as CSV, malformed records included.
+"""Reading incident export files as CSV, malformed records included, and writing such files.
 
 Exports are comma-separated with a header and double-quoted fields, where two quotes inside a field
 stand for one.  Spark's CSV reader would turn a value that doesn't fit its column into a null, join
@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from blotter.sources.feed import FIELD_COLUMNS, parsed_lines
+from blotter.sources.feed import DECIMAL_FIELDS, EXPORT_FIELDS, FIELD_COLUMNS, parsed_lines
 
 
 def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,3 +55,39 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
         *[F.when(good, F.col(c)).alias(c) for c in FIELD_COLUMNS],
         F.when(~good, text).alias("corrupt_record"),
     )
+
+
+def as_exported(incidents: DataFrame) -> DataFrame:
+    """The export's columns with the values that a CSV file can hold.
+
+    A line break in a text becomes a space, as a record is one line; an empty text and a number that
+    isn't finite become null.
+    """
+
+    def value(field: T.StructField) -> Column:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            return F.when(c != "", F.translate(c, "\r\n", "  "))
+        if field.name in DECIMAL_FIELDS:
+            return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
+        return c
+
+    return incidents.select(*[value(incidents.schema[c]).alias(c) for c in FIELD_COLUMNS])
+
+
+def write_export_csv(incidents: DataFrame, path: str) -> None:
+    """Write the export's columns of ``incidents`` to new CSV files in ``path``, each with its header."""
+
+    def text(name: str) -> Column:
+        plain = F.col(name).cast("string")
+        if name not in DECIMAL_FIELDS:
+            return plain
+        # Exports have no exponents; 345 places hold every digit of the smallest double.
+        digits = F.regexp_replace(F.format_string("%.345f", name), r"0+\z", "")
+        return F.when(plain.contains("E"), digits).otherwise(plain)
+
+    rows = as_exported(incidents).select(*[text(c).alias(f) for c, f in zip(FIELD_COLUMNS, EXPORT_FIELDS)])
+    rows.write.csv(
+        path, header=True, quote='"', escape='"', nullValue="", lineSep="\n",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )

@@ -86,3 +86,61 @@ def test_merge_rules_on_tiny_tables(spark):
     assert (three.arrest, three.changes, three.last_change_ts) == (True, 0, None)
     reasons = {r.update_id: r.reason for r in quarantine.collect()}
     assert reasons == {14: "unknown_op", 15: "unknown_incident", 16: "unknown_op"}
+
+
+def _replayed(snapshot, log):
+    """The stored incidents after following the log from ``snapshot``, checking each action on the way."""
+    store = {r.incident_id: tuple(r[f] for f in changes.CHANGE_FIELDS) for r in snapshot.collect()}
+    for r in sorted(log.collect(), key=lambda r: (r.batch_id, r.incident_id)):
+        after = tuple(r[f] for f in changes.CHANGE_FIELDS)
+        assert r.action == ("insert" if r.incident_id not in store else "delete" if after == (None,) * 4 else "update")
+        assert store.get(r.incident_id) != after
+        store[r.incident_id] = after
+        if r.action == "delete":
+            del store[r.incident_id]
+    return store
+
+
+def test_change_log_replays_to_the_merged_store(spark, scratch_dir):
+    base = data_dir("sf0.01")
+    merged = snapshots.apply_incident_updates(spark, base, scratch_dir + "/batch")
+    want = {r.incident_id: tuple(r[f] for f in changes.CHANGE_FIELDS) for r in merged.collect()}
+
+    class Stop(Exception):
+        pass
+
+    def crash():
+        raise Stop
+
+    target = scratch_dir + "/incremental"
+    run = lambda **how: snapshots.incremental_merge(spark, base, target, rows_per_commit=1000, with_change_log=True, **how)
+    run(stop_after_commits=1)
+    with pytest.raises(Stop):
+        run(before_commit=crash)
+    run()
+    log = _sorted(snapshots.merge_change_log(spark, target))
+    run()
+    resumed = snapshots.merge_change_log(spark, target)
+    assert _sorted(resumed) == log
+    assert len({r[:2] for r in log}) == len(log)
+    from blotter.sources.tables import Tables
+
+    assert _replayed(changes.current_snapshot(Tables(spark, base).incidents), resumed) == want
+
+
+def test_change_log_of_deleted_and_restored_incidents(spark):
+    # made-up change feed for the test
+    snapshot = spark.createDataFrame([(1, False, "STREET", "THEFT", 1)], "incident_id long, arrest boolean, location_description string, primary_type string, district int")
+    feed = [
+        (10, 1, "upsert", _ts(1), _ts(1), 0, False, None, None, None),  # changes nothing
+        (11, 1, "delete", _ts(3), _ts(3), 1, None, None, None, None),
+        (12, 1, "upsert", _ts(2), _ts(4), 2, True, None, None, None),  # older than the delete
+        (13, 1, "upsert", _ts(5), _ts(5), 3, None, None, None, 7),
+        (14, 1, "upsert", _ts(6), _ts(6), 4, None, None, "theft", None),
+    ]
+    valid = spark.createDataFrame(feed, UPDATES_SCHEMA)
+    first = changes.change_log(snapshot, changes.change_state(valid.where("false")), valid)
+    want = [(1, 1, "delete", None, None, None, None), (3, 1, "insert", True, "STREET", "THEFT", 7), (4, 1, "update", True, "STREET", "theft", 7)]
+    assert _sorted(first) == want
+    later = changes.change_log(snapshot, changes.change_state(valid.where("batch_id < 3")), valid.where("batch_id >= 3"))
+    assert _sorted(later) == want[1:]

@@ -6,10 +6,10 @@ Jobs and their SQL are paired by name: ``category_counts`` and ``CATEGORY_COUNTS
 
 import pytest
 
-from blotter.plans import analytics, modelling, patterns, quality, reference, snapshots
+from blotter.plans import analytics, modelling, patterns, publish, quality, reference, snapshots
 from helpers import compare, data_dir
 
-MODULES = (analytics, reference, quality, snapshots, modelling, patterns)
+MODULES = (analytics, reference, quality, snapshots, modelling, patterns, publish)
 
 # Jobs whose SQL constant carries another job's name (same result by definition).
 SHARED_SQL = {"incremental_update_merge": "APPLY_INCIDENT_UPDATES_SQL"}
