@@ -137,24 +137,36 @@ def spanning_links(pairs: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
+def _whole_buckets(source: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Variants and their fingerprints from rows sorted by bucket, a few whole buckets at a time."""
+    held: list[tuple[bytes, bytes]] = []
+    size, last = 0, None
+    for batch in source:
+        for bucket, *packed in zip(*(batch.column(c).to_pylist() for c in ("bucket", "variants", "fingerprints"))):
+            if size >= VARIANTS_A_BATCH and bucket != last:
+                yield tuple(np.frombuffer(b"".join(x), np.int64) for x in zip(*held))
+                held, size = [], 0
+            held.append(packed)
+            size, last = size + len(packed[0]) // 8, bucket
+    if held:
+        yield tuple(np.frombuffer(b"".join(x), np.int64) for x in zip(*held))
+
+
 def _link(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links between fingerprints that meet at a variant, for one partition of variants."""
+    """Links between fingerprints that meet at a variant, from rows sorted by bucket."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [[b"".join(b.column(c).to_pylist()) for c in ("variants", "fingerprints")] for b in source]
-        if not got:
-            return
-        variant, value = (np.frombuffer(b"".join(x), np.int64) for x in zip(*got))
-        order = np.argsort(variant, kind="stable")
-        variant, value = variant[order], value[order]
-        follows = np.flatnonzero(variant[1:] == variant[:-1]) + 1
-        new_run = np.ones(len(variant), bool)
-        new_run[follows] = False
-        first = np.maximum.accumulate(np.where(new_run, np.arange(len(variant)), 0))
-        pairs = np.unique(np.stack([value[first[follows]], value[follows]], axis=1), axis=0)
-        apart = np.bitwise_count(pairs[:, 0].view(np.uint64) ^ pairs[:, 1].view(np.uint64))
-        links = np.array(spanning_links(pairs[apart <= max_bits]), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
+        for variant, value in _whole_buckets(source):
+            order = np.argsort(variant, kind="stable")
+            variant, value = variant[order], value[order]
+            follows = np.flatnonzero(variant[1:] == variant[:-1]) + 1
+            new_run = np.ones(len(variant), bool)
+            new_run[follows] = False
+            first = np.maximum.accumulate(np.where(new_run, np.arange(len(variant)), 0))
+            pairs = np.unique(np.stack([value[first[follows]], value[follows]], axis=1), axis=0)
+            apart = np.bitwise_count(pairs[:, 0].view(np.uint64) ^ pairs[:, 1].view(np.uint64))
+            links = np.array(spanning_links(pairs[apart <= max_bits]), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
     return batches
 
@@ -171,7 +183,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         variants = prints.mapInArrow(
             _emit(max_bits // 2, part, bits), "bucket long, variants binary, fingerprints binary"
         )
-        found = stored(variants.repartition("bucket").mapInArrow(_link(max_bits), "a long, b long"), "simhash")
+        met = variants.repartition("bucket").sortWithinPartitions("bucket")
+        found = stored(met.mapInArrow(_link(max_bits), "a long, b long"), "simhash")
         links = found if links is None else links.unionAll(found)
     return links
 

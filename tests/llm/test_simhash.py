@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from blotter.llm import simhash
 from blotter.llm.components import connected_components
 from blotter.llm.simhash import fingerprint, near_duplicates
 
@@ -66,3 +68,18 @@ def test_components_of_chains_and_stars(spark):
     assert {found[i] for i in range(100, 141)} == {100}
     assert {found[i] for i in [5, 7, *range(20, 40)]} == {5}
     assert np.all([found[found[i]] == found[i] for i in found])
+
+
+def test_buckets_are_linked_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(simhash, "VARIANTS_A_BATCH", 5)
+    rows = []
+    for bucket in range(40):  # in each, two fingerprints meet, in rows of their own
+        for value in (16 * bucket, 16 * bucket + 3):
+            rows.append((bucket, np.array([bucket, 1000 + value]).tobytes(), np.array([value, value]).tobytes()))
+    columns = [pa.array(c) for c in zip(*rows)]
+    whole = pa.RecordBatch.from_arrays(columns, ["bucket", "variants", "fingerprints"])
+    source = [whole.slice(at, 7) for at in range(0, len(rows), 7)]
+    found = list(simhash._link(4)(iter(source)))
+    assert len(found) > 5 and max(b.num_rows for b in found) <= 3
+    links = [(r["a"], r["b"]) for b in found for r in b.to_pylist()]
+    assert links == [(16 * bucket, 16 * bucket + 3) for bucket in range(40)]
