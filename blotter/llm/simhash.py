@@ -97,7 +97,7 @@ def _by_bucket(variants: np.ndarray, values: np.ndarray, bits: int) -> pa.Record
 
 
 def _emit(radius: int, part: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Variants that fall into slice ``part``, with the fingerprint they come from.
+    """Variants that fall into slice ``part``, with the ``group`` of the fingerprint they come from.
 
     The slice of ``a ^ b`` is that of ``a`` exclusive or that of ``b``, so the masks to use follow
     from the fingerprint and no variant of another slice is ever made.
@@ -107,13 +107,13 @@ def _emit(radius: int, part: int, bits: int) -> Callable[[Iterator[pa.RecordBatc
         masks = _masks(radius)
         step = VARIANTS_A_BATCH // max(map(len, masks))
         for batch in source:
-            every = batch.column("fingerprint").to_numpy().view(np.uint64)
+            every, groups = (batch.column(c).to_numpy().view(np.uint64) for c in ("fingerprint", "group"))
             for at in range(0, len(every), step):
                 some = every[at : at + step]
                 codes = _codes(some)
-                own = [(some[codes == code], masks[part ^ code]) for code in range(SLICES)]
-                variants = np.concatenate([(values[:, None] ^ mask).ravel() for values, mask in own])
-                sources = np.concatenate([np.repeat(values, len(mask)) for values, mask in own])
+                own = [(codes == code, masks[part ^ code]) for code in range(SLICES)]
+                variants = np.concatenate([(some[at_code][:, None] ^ mask).ravel() for at_code, mask in own])
+                sources = np.concatenate([np.repeat(groups[at : at + step][at_code], len(mask)) for at_code, mask in own])
                 if len(variants):
                     yield _by_bucket(variants, sources, bits)
 
@@ -153,7 +153,7 @@ def _whole_buckets(source: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
 
 
 def _link(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links between fingerprints that meet at a variant, from rows sorted by bucket."""
+    """Links between values that meet at a variant and are ``max_bits`` or fewer apart, from rows sorted by bucket."""
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for variant, value in _whole_buckets(source):
@@ -175,17 +175,23 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every two fingerprints ``max_bits`` or fewer bits apart.
 
     ``prints`` holds each ``fingerprint`` once.  Of links that would close a circle, some are left out.
+    The first pass finds most links of a large group of near copies.  Later passes link the groups it
+    found, however far their names are apart, and so don't find the same group again in every task.
     """
+    grouped = prints.select("fingerprint", F.col("fingerprint").alias("group"))
     largest = max(map(len, _masks(max_bits // 2)))
     bits = max(MIN_BUCKET_BITS, (prints.count() * largest // VARIANTS_A_BUCKET).bit_length())
     links = None
     for part in range(SLICES):
-        variants = prints.mapInArrow(
+        variants = grouped.mapInArrow(
             _emit(max_bits // 2, part, bits), "bucket long, variants binary, fingerprints binary"
         )
         met = variants.repartition("bucket").sortWithinPartitions("bucket")
-        found = stored(met.mapInArrow(_link(max_bits), "a long, b long"), "simhash")
+        found = stored(met.mapInArrow(_link(64 if part else max_bits), "a long, b long"), "simhash")
         links = found if links is None else links.unionAll(found)
+        if part == 0:
+            named = prints.join(connected_components(found), F.col("fingerprint") == F.col("node"), "left")
+            grouped = stored(named.select("fingerprint", F.coalesce("component", "fingerprint").alias("group")), "simhash")
     return links
 
 

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,14 @@ def test_groups_match_brute_force(table):
     assert len({r["component_id"] for r in found}) < 40
 
 
+def test_links_of_a_large_group_are_few(spark):
+    prints = {sum(1 << b for b in bits) for k in (1, 2) for bits in combinations(range(0, 48, 3), k)}
+    links = simhash.linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 4)
+    component = connected_components(links).collect()
+    assert {r["node"] for r in component} == prints and len({r["component"] for r in component}) == 1
+    assert links.count() < 3 * len(prints)
+
+
 def test_null_and_repeated_ids_and_empty_table(table):
     rows = near_duplicates(table([(None, "a"), (None, "b c"), (2, "a"), (2, "a")])).collect()
     assert sorted((r["component_id"] is None, r["doc_id"] is None) for r in rows) == [
