@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ZONE_SCHEMA = "zone int, centre_x double, centre_y double, incidents bigint, mean_distance double"
+SUMS = "zone int, n long, sum_x double, sum_y double, sum_distance double, square double, x double, y double"
 
 Point = tuple[float, float]
 
@@ -18,22 +22,33 @@ def located(df: DataFrame, x: str = "x_coordinate", y: str = "y_coordinate") ->
     return df.where(finite[0] & finite[1] & ~((F.col(x) == 0) & (F.col(y) == 0)))
 
 
-def _nearest(centres: list[Point]) -> Column:
-    """Squared distance and number of the centre nearest to the row's ``x`` and ``y``."""
-    numbered = F.array(*[F.struct(F.lit(i).alias("zone"), F.lit(x).alias("x"), F.lit(y).alias("y")) for i, (x, y) in enumerate(centres)])
-    away = lambda c: (F.col("x") - c["x"]) * (F.col("x") - c["x"]) + (F.col("y") - c["y"]) * (F.col("y") - c["y"])
-    return F.array_min(F.transform(numbered, lambda c: F.struct(away(c).alias("square"), c["zone"].alias("zone"))))
+def _sums(centres: list[Point]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums over the points of each zone, and its farthest point, for every batch of ``x``, ``y`` and ``n``."""
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in source:
+            x, y, n = (batch.column(c).to_numpy() for c in ("x", "y", "n"))
+            squares = np.stack([(x - cx) ** 2 + (y - cy) ** 2 for cx, cy in centres])
+            zone = squares.argmin(axis=0)
+            square = squares[zone, np.arange(len(x))]
+            order = np.lexsort((y, x, square, zone))
+            last = order[np.flatnonzero(np.diff(zone[order], append=-1))]
+            total = lambda values: np.bincount(zone, values, len(centres))[zone[last]]
+            sums = [total(n).astype(np.int64), total(n * x), total(n * y), total(n * np.sqrt(square))]
+            columns = [zone[last].astype(np.int32), *sums, square[last], x[last], y[last]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in SUMS.split(", ")])
+
+    return batches
 
 
 def _assigned(points: DataFrame, centres: list[Point]) -> list:
     """Size, mean point, mean distance and farthest point of every zone that has points."""
-    n, near = F.col("n"), points.withColumn("near", _nearest(centres))
-    return near.groupBy("near.zone").agg(
-        F.sum(n).alias("n"),
-        (F.sum(n * F.col("x")) / F.sum(n)).alias("x"),
-        (F.sum(n * F.col("y")) / F.sum(n)).alias("y"),
-        (F.sum(n * F.sqrt("near.square")) / F.sum(n)).alias("distance"),
-        F.max(F.struct("near.square", "x", "y")).alias("farthest"),
+    return points.select("x", "y", "n").mapInArrow(_sums(centres), SUMS).groupBy("zone").agg(
+        F.sum("n").alias("n"),
+        (F.sum("sum_x") / F.sum("n")).alias("x"),
+        (F.sum("sum_y") / F.sum("n")).alias("y"),
+        (F.sum("sum_distance") / F.sum("n")).alias("distance"),
+        F.max(F.struct("square", "x", "y")).alias("farthest"),
     ).collect()
 
 

@@ -3,10 +3,11 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from blotter.operators.drift import value_drift
-from blotter.operators.zones import fit_zones
+from blotter.operators.zones import _sums, fit_zones
 from blotter.plans import modelling, zones
 from blotter.plans.snapshots import SNAPSHOT_SQL
 from helpers import data_dir, duck
@@ -47,6 +48,13 @@ def test_missing_and_equal_starts_are_moved(spark):
     assert sorted(z[1:4] for z in fit_zones(points, [], 4)) == [(0.0, 0.0, 5), (0.0, 700.0, 2), (1.0, 0.0, 1), (900.0, 0.0, 1)]
 
 
+def test_each_batch_of_points_is_summed_up_by_zone():
+    x, y, n = [0.0, 3.0, 0.0, 90.0], [0.0, 4.0, 5.0, 0.0], [2, 1, 1, 4]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in (x, y, n)], ["x", "y", "n"])
+    (found,) = _sums([(0.0, 0.0), (5000.0, 0.0), (90.0, 1.0)])(iter([batch]))
+    assert [tuple(r.values()) for r in found.to_pylist()] == [(0, 4, 3.0, 9.0, 10.0, 25.0, 3.0, 4.0), (2, 4, 360.0, 0.0, 4.0, 1.0, 90.0, 0.0)]
+
+
 def _drift(base, new):
     base, new = Counter(v for v in base if v is not None), Counter(v for v in new if v is not None)
     n, m = sum(new.values()), sum(base.values())
