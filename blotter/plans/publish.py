@@ -21,7 +21,12 @@ def _fingerprint(rows: DataFrame) -> Row:
 
 
 def publish_incidents(spark: SparkSession, incidents: DataFrame, out_dir: str) -> str:
-    """Write ``incidents`` as export CSV files in a new folder below ``out_dir`` and return the folder.
+    """Write ``incidents`` as export CSV files in a new folder below ``out_dir`` and return the folder."""
+    return publish_and_read(spark, incidents, out_dir)[0]
+
+
+def publish_and_read(spark: SparkSession, incidents: DataFrame, out_dir: str) -> tuple[str, DataFrame]:
+    """Folder of the new export CSV files, and what they hold; lines are parsed once, and their records stored.
 
     The files replace those of the run before only once they have been read back and found to hold
     the same rows; until then, and after a failed run, :func:`published_path` names the earlier ones.
@@ -29,13 +34,14 @@ def publish_incidents(spark: SparkSession, incidents: DataFrame, out_dir: str) -
     """
     log = CommitLog(spark, out_dir)
     version = len(log.output_paths("files")) + 1
-    path = f"{log.root}/files/version={version:08d}-{uuid.uuid4().hex}"
+    name = f"version={version:08d}-{uuid.uuid4().hex}"
+    path = f"{log.root}/files/{name}"
     write_export_csv(incidents, path)
-    found = read_export_csv(spark, path)
+    found = write_table(read_export_csv(spark, path), f"{log.root}/read_back/{name}")
     if _fingerprint(found.where("corrupt_record IS NULL")) != _fingerprint(as_exported(incidents)):
         raise ValueError(f"the files in {path} don't hold the incidents they were written from")
     log.record({"files": path})
-    return path
+    return path, found
 
 
 def published_path(spark: SparkSession, out_dir: str) -> str | None:
@@ -47,8 +53,8 @@ def incident_csv_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current incidents, as the export files published from them hold them."""
     out_dir = output_dir(spark, "incident_csv_publish")
     current = changes.current_snapshot(tables(spark, base_dir).incidents, FIELD_COLUMNS)
-    path = publish_incidents(spark, write_table(current, f"{out_dir}/snapshot"), out_dir)
-    return read_export_csv(spark, path).select(*FIELD_COLUMNS)
+    _, found = publish_and_read(spark, write_table(current, f"{out_dir}/snapshot"), out_dir)
+    return found.select(*FIELD_COLUMNS)
 
 
 def _published_sql(column: str) -> str:

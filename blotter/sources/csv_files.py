@@ -46,11 +46,11 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema("line string").option("lineSep", "\n").text(path)
     name = F.col("file_name") if "file_name" in files.columns else F.col("_metadata.file_path")
     rows = files.select(name.cast("string").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), "line")
-    lines = rows.mapInArrow(without_first_lines, rows.schema)
+    lines = rows.mapInArrow(without_first_lines, rows.schema).where(F.trim(F.regexp_replace("line", r"\r\z", "")) != "")
     records = parsed_lines(lines.select("file_name", F.lit(2).alias("line_no"), "line"))
     text = F.regexp_replace("line", r"\r\z", "")
     good = F.col("kind") == "good"
-    return records.where(good | (F.trim(text) != "")).select(
+    return records.select(
         "file_name",
         *[F.when(good, F.col(c)).alias(c) for c in FIELD_COLUMNS],
         F.when(~good, text).alias("corrupt_record"),
@@ -67,7 +67,8 @@ def as_exported(incidents: DataFrame) -> DataFrame:
     def value(field: T.StructField) -> Column:
         c = F.col(field.name)
         if isinstance(field.dataType, T.StringType):
-            return F.when(c != "", F.translate(c, "\r\n", "  "))
+            one_line = F.when(c.contains("\n") | c.contains("\r"), F.translate(c, "\r\n", "  ")).otherwise(c)
+            return F.when(c != "", one_line)
         if field.name in DECIMAL_FIELDS:
             return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
         return c

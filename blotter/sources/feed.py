@@ -148,7 +148,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     Incident columns mean something where ``kind`` is good; lines of any other kind are the
     quarantine.
     """
-    typed = classify_lines(lines).where(F.col("kind") != "header").select(
+    # Headers are left out by their number: a condition on ``kind`` would make Spark check every line twice.
+    typed = classify_lines(lines.where(~F.col("line_no").eqNullSafe(1))).select(
         "kind",
         "file_name",
         "line_no",

@@ -57,3 +57,11 @@ def test_files_are_replaced_whole_or_not_at_all(spark, scratch_dir, monkeypatch)
 def test_no_incidents(spark, scratch_dir):
     publish.publish_incidents(spark, _incidents(spark, [{"incident_id": 1}]).where("false").select(*FIELD_COLUMNS), scratch_dir)
     assert _published(spark, scratch_dir) == {}
+
+
+def test_lines_are_parsed_once(spark, monkeypatch, scratch_dir):
+    _incidents(spark, [{"incident_id": i} for i in range(5)]).write.parquet(f"{scratch_dir}/incidents.parquet")
+    reads, read = [], publish.read_export_csv
+    monkeypatch.setattr(publish, "read_export_csv", lambda *a: reads.append(1) or read(*a))
+    assert sorted(r.incident_id for r in publish.incident_csv_publish(spark, scratch_dir).collect()) == list(range(5))
+    assert len(reads) == 1
