@@ -15,13 +15,19 @@ STORE_COLUMNS = (*CARRIED[1:], *changes.CHANGE_FIELDS)
 
 
 def store_base(incidents: DataFrame, exported: DataFrame) -> DataFrame:
-    """One row per incident: its latest table version, or else its last line in the export files."""
-    table = changes.current_snapshot(incidents, STORE_COLUMNS)
-    last = F.max(F.struct("file_name", "line_no", *STORE_COLUMNS)).alias("last")
-    new = exported.join(table.select("incident_id"), "incident_id", "left_anti").groupBy("incident_id").agg(last)
-    return table.select("incident_id", F.lit("table").alias("source"), *STORE_COLUMNS).unionAll(
-        new.select("incident_id", F.lit("export").alias("source"), *[f"last.{c}" for c in STORE_COLUMNS])
+    """One row per incident: its latest table version, or else its last line in the export files.
+
+    Both are ranked in one aggregation, so a task sorts its incidents once, whichever source they come from.
+    """
+    no_line = [F.lit(None).cast(t).alias(c) for c, t in (("file_name", "string"), ("line_no", "bigint"))]
+    no_version = F.lit(None).cast("timestamp_ntz").alias("updated_on")
+    rows = incidents.select("incident_id", F.lit(True).alias("in_table"), "updated_on", *no_line, *STORE_COLUMNS).unionAll(
+        exported.select("incident_id", F.lit(False).alias("in_table"), no_version, "file_name", "line_no", *STORE_COLUMNS)
     )
+    rank = ("in_table", "updated_on", "file_name", "line_no")
+    last = F.max(F.struct(*rank, *STORE_COLUMNS)).alias("last")
+    source = F.when(F.col("last.in_table"), "table").otherwise("export").alias("source")
+    return rows.groupBy("incident_id").agg(last).select("incident_id", source, *[f"last.{c}" for c in STORE_COLUMNS])
 
 
 def refresh_store(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

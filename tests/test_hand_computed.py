@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import metrics
 from blotter.plans import analytics, modelling, quality, reference, snapshots, store
@@ -139,6 +140,21 @@ def test_store_refresh(spark, folder):
     assert rows(found) == [(1, "table", "THEFT", None, 4, 0), (7, "export", "NEW", True, 2, 1)]
 
 
+def test_store_base_sorts_incidents_once(spark):
+    first, second = day("2024-01-01"), day("2024-02-01")
+    table = [(1, first, "2023"), (1, second, "2024"), (2, first, "2022")]
+    lines = [("z", 9, 1, "2020"), ("a", 7, 3, "2019"), ("b", 2, 3, "2018"), ("b", 3, 3, None)]
+    others = {c: F.lit(None).cast(t) for c, t in (("domestic", "boolean"), ("year", "int"), ("arrest", "boolean"),
+                                                  ("location_description", "string"), ("primary_type", "string"), ("district", "int"))}
+    incidents = spark.createDataFrame(table, "incident_id long, updated_on timestamp_ntz, date_text string").withColumns(others)
+    exported = spark.createDataFrame(lines, "file_name string, line_no long, incident_id long, date_text string").withColumns(others)
+    base = store.store_base(incidents, exported)
+    assert rows(base.select("incident_id", "source", "date_text")) == [(1, "table", "2024"), (2, "table", "2022"), (3, "export", None)]
+    # A join would hold several sorted copies of the same incidents in the memory of one task.
+    plan = base._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_snapshot_reports_read_the_columns_in_use(spark, folder):
     spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
     base = folder(incidents=[incident(1, district=1, block="b")], incident_updates=[])
