@@ -26,21 +26,20 @@ def _col(c: str | Column) -> Column:
 def parse_event_time(text: str | Column) -> Column:
     """``TIMESTAMP_NTZ`` of a ``MM/dd/yyyy hh:mm:ss AM`` text, or null when it is not valid.
 
-    One full-match check guards the text; one split then yields its seven parts.
+    One full-match check guards the text; its parts then stand at fixed places.
     """
     t = _col(text)
-    parts = F.split(t, "[/ :]")
 
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
+    def part(start: int, length: int = 2) -> Column:
+        return F.substring(t, start, length).try_cast("int")
 
-    h12, minute, second = part(3), part(4), part(5)
-    pm = F.upper(F.get(parts, 6)) == F.lit("PM")
+    h12, minute, second = part(12), part(15), part(18)
+    pm = F.upper(F.substring(t, 21, 2)) == F.lit("PM")
     hour24 = (h12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     valid_clock = h12.between(1, 12) & minute.between(0, 59) & second.between(0, 59)
     return F.when(
         t.rlike(DATE_TEXT_PATTERN) & valid_clock,
-        F.try_make_timestamp_ntz(part(2), part(0), part(1), hour24, minute, second),
+        F.try_make_timestamp_ntz(part(7, 4), part(1), part(4), hour24, minute, second),
     )
 
 

@@ -4,6 +4,11 @@ Three MLlib learners are compared on the same keyed split: logistic regression (
 as numbers), a random forest and gradient-boosted trees (category index read as categorical
 through its metadata).  Trees get ``max(64, number of categories)`` bins, since MLlib refuses
 a categorical feature with more values than bins.
+
+The learners see four features of few values, so large tables hold the same training row many
+times.  Above :data:`COUNTED_ABOVE` rows they are counted by features and label, and a fit takes
+the counts as weights: every row still has its share, but a pass over the data no longer grows
+with the table.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -27,6 +32,15 @@ from blotter.operators.sampling import keyed_sample, keyed_split
 MODEL_ORDER = ("logistic", "random_forest", "gbt")
 SEED = 42
 
+MODEL_INPUTS = ("hour", "district", "primary_type", "domestic_str")
+
+# Training rows above which equal ones are counted.
+COUNTED_ABOVE = 100_000
+
+# Weighted rows that stand for equal training rows, at most.  A forest draws each of them by itself, so
+# one row for all would make its trees differ more than drawing single training rows does.
+MAX_SHARES = 32
+
 
 def tree_bins(n_categories: int, floor: int = 64) -> int:
     return max(floor, n_categories)
@@ -72,6 +86,37 @@ def model_input(
     return keyed_split(keyed_sample(complete, fraction, seed), train_fraction, seed)
 
 
+def equal_rows_counted(train: DataFrame) -> DataFrame:
+    """Training rows ``n`` for each combination of model inputs and label, kept in memory."""
+    counts = train.groupBy(*MODEL_INPUTS, "label").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts.count()
+    return counts
+
+
+def in_shares(counts: DataFrame, most: int) -> DataFrame:
+    """Each combination as ``most`` rows, or as ``n`` if that is less, whose ``weight`` adds up to ``n``.
+
+    Rows are whole, so combinations with few of them come back as they were.  The order is fixed, as
+    seeded draws depend on it.
+    """
+    key = (*MODEL_INPUTS, "label", "share")
+    shares = F.least(F.col("n"), F.lit(most))
+    weight = F.floor(F.col("n") / shares) + (F.col("share") <= F.col("n") % shares).cast("int")
+    rows = counts.withColumn("share", F.explode(F.sequence(F.lit(1).cast("long"), shares)))
+    tasks = counts.sparkSession.sparkContext.defaultParallelism
+    return rows.withColumn("weight", weight.cast("double")).repartition(tasks, *key).sortWithinPartitions(*key)
+
+
+def fit_learner(name: str, n_categories: int, indexer, train: DataFrame, counts: DataFrame | None, gbt_rounds: int = 50):
+    """One learner fitted on ``train``, or on its ``counts`` where they are given."""
+    learner = make_learner(name, n_categories, gbt_rounds)
+    if counts is not None:
+        # Boosting draws no rows, so it needs no shares.
+        train = in_shares(counts, 1 if name == "gbt" else MAX_SHARES)
+        learner = learner.setWeightCol("weight")
+    return learner.fit(feat.feature_assembler().transform(indexer.transform(train)))
+
+
 @dataclass
 class ArrestModelling:
     """Train/test data of one split, shared by every model.
@@ -88,6 +133,7 @@ class ArrestModelling:
     test: DataFrame
     n_categories: int
     cached: DataFrame | None = None
+    counts: DataFrame | None = None
     fitted: dict = field(default_factory=dict)
     fit_seconds: dict = field(default_factory=dict)
 
@@ -104,24 +150,26 @@ class ArrestModelling:
     def from_rows(cls, train: DataFrame, test: DataFrame, max_train_rows: int | None = None, cached: DataFrame | None = None):
         """Training rows, and test rows with any other columns; both are read once for each model.
 
-        Every boosting round reads all training rows.  ``max_train_rows`` bounds them for very large
-        tables: about as many are then drawn by incident.  By default all are used.
+        ``max_train_rows`` bounds the training rows for very large tables: about as many are then drawn
+        by incident.  By default all are used.
         """
         counts = train.agg(F.countDistinct("label").alias("labels"), F.count("*").alias("rows")).first()
         if counts["labels"] < 2:
             raise ValueError("training rows hold a single arrest class; a classifier cannot be fitted")
         if max_train_rows is not None and counts["rows"] > max_train_rows:
             train = keyed_sample(train, max_train_rows / counts["rows"], f"fit:{SEED}")
+        many = min(counts["rows"], max_train_rows or counts["rows"]) > COUNTED_ABOVE
         indexer = feat.fit_indexer(train)
         assembler = feat.feature_assembler()
         encoded = [assembler.transform(indexer.transform(rows)) for rows in (train, test)]
-        return cls(train, test, indexer, *encoded, feat.category_count(indexer), cached)
+        return cls(
+            train, test, indexer, *encoded, feat.category_count(indexer), cached, equal_rows_counted(train) if many else None
+        )
 
     def fit(self, name: str, gbt_rounds: int = 50):
         if name not in self.fitted:
-            learner = make_learner(name, self.n_categories, gbt_rounds)
             started = time.perf_counter()
-            self.fitted[name] = learner.fit(self.train)
+            self.fitted[name] = fit_learner(name, self.n_categories, self.indexer, self.train_raw, self.counts, gbt_rounds)
             self.fit_seconds[name] = time.perf_counter() - started
         return self.fitted[name]
 
@@ -145,8 +193,9 @@ class ArrestModelling:
         return metrics_of_counts(scored, []).first().asDict()
 
     def release(self) -> None:
-        if self.cached is not None:
-            self.cached.unpersist()
+        for kept in (self.cached, self.counts):
+            if kept is not None:
+                kept.unpersist()
 
 
 METRIC_ROW_SCHEMA = T.StructType(
@@ -239,8 +288,13 @@ def gbt_partial_scores(gbt_model, df: DataFrame, checkpoints) -> DataFrame:
 
 def fit_scoring_pipeline(train_raw: DataFrame, n_categories: int, name: str = "gbt") -> PipelineModel:
     """Feature stages plus one classifier, fitted as one saveable pipeline."""
-    stages = feat.feature_stages() + [make_learner(name, n_categories)]
-    return Pipeline(stages=stages).fit(train_raw)
+    indexer, assembler = feat.feature_stages()
+    indexer = indexer.fit(train_raw)
+    counts = equal_rows_counted(train_raw) if train_raw.count() > COUNTED_ABOVE else None
+    model = fit_learner(name, n_categories, indexer, train_raw, counts)
+    if counts is not None:
+        counts.unpersist()
+    return PipelineModel([indexer, assembler, model])
 
 
 def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -19,14 +19,13 @@ from blotter.operators import models, sampling
 from blotter.plans.common import output_dir, write_table
 from blotter.plans.modelling import complete_rows, save_scoring_model, scoring_job, split_rows
 
-FEATURES = ("hour", "district", "primary_type", "domestic_str")
 FOLDS = 3
 PARALLEL_FITS = 3
 
 
 def counted(rows: DataFrame, *by: str) -> DataFrame:
     """Rows ``n`` and arrests ``pos`` for each combination of the features, and of ``by``."""
-    return rows.groupBy(*by, *FEATURES).agg(F.count("*").alias("n"), F.sum("label").alias("pos"))
+    return rows.groupBy(*by, *models.MODEL_INPUTS).agg(F.count("*").alias("n"), F.sum("label").alias("pos"))
 
 
 def can_be_fitted(train: DataFrame) -> bool:
@@ -65,6 +64,8 @@ def cross_validated_model_choice(spark: SparkSession, base_dir: str) -> DataFram
     found = {name: [] for name in models.MODEL_ORDER}
     for (_, name), r in zip(tasks, fit_and_score(tasks)):
         found[name].append(r)
+    for m in {id(m): m for m, _ in tasks}.values():
+        m.release()
     aucs = {name: [r["auc"] for r in folds if r["auc"] is not None] for name, folds in found.items()}
     means = {name: sum(x) / len(x) if x else None for name, x in aucs.items()}
     chosen = max(models.MODEL_ORDER, key=lambda name: -1 if means[name] is None else means[name])
@@ -72,6 +73,7 @@ def cross_validated_model_choice(spark: SparkSession, base_dir: str) -> DataFram
     if can_be_fitted(train):
         m = models.ArrestModelling.from_rows(train, counted(rows.where("split = 'test'")))
         test_auc = m.metrics_of_counted(chosen)["auc"]
+        m.release()
     table = [
         (name, sum(r["n_scored"] for r in found[name]), means[name], name == chosen, test_auc if name == chosen else None)
         for name in models.MODEL_ORDER
@@ -98,6 +100,8 @@ def full_data_training_job(spark: SparkSession, base_dir: str, max_train_rows: i
     n_train = {trained_on: m.train.count() for trained_on, m in fitted.items()}
     order = [(trained_on, name) for trained_on in train for name in models.MODEL_ORDER]
     results = fit_and_score([(fitted[trained_on], name) for trained_on, name in order])
+    for m in fitted.values():
+        m.release()
     table = [(t, name, n_train[t], r["n_scored"], r["auc"], r["accuracy"]) for (t, name), r in zip(order, results)]
     columns = "trained_on string, model string, n_train long, n_scored long, auc double, accuracy double"
     return write_table(spark.createDataFrame(table, columns), f"{out_dir}/metrics")

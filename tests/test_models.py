@@ -75,3 +75,28 @@ def test_best_model_tie_goes_to_first(spark):
     ]
     best = models.mark_best(models.metrics_frame(spark, rows)).where("is_best").collect()
     assert [r.model for r in best] == ["logistic"]
+
+
+def test_counted_rows_fit_the_same_models(spark, monkeypatch):
+    table = [(h, d, "ABC"[(h + d) % 3], "true" if h % 2 else "false", int((h * d + i) % 7 < 2 + d), i) for h in range(6) for d in range(4) for i in range(9)]
+    train = spark.createDataFrame(table, "hour int, district int, primary_type string, domestic_str string, label int, incident_id long")
+    inputs = train.select(*models.MODEL_INPUTS).distinct()
+
+    def scores(name):
+        m = models.ArrestModelling.from_rows(train, inputs)
+        found = {tuple(r[c] for c in models.MODEL_INPUTS): r["probability"] for r in m.score(name).collect()}
+        m.release()
+        return m, found
+
+    one_by_one = {name: scores(name) for name in models.MODEL_ORDER}
+    monkeypatch.setattr(models, "COUNTED_ABOVE", 100)
+    for name, (m, expected) in one_by_one.items():
+        counted, found = scores(name)
+        assert m.counts is None and counted.counts is not None and counted.train.count() == len(table)
+        assert found == pytest.approx(expected, abs=0.1 if name == "random_forest" else 1e-3)
+
+
+def test_shares_add_up_to_the_counted_rows(spark):
+    counts = spark.createDataFrame([(1, 2, "A", "true", 0, 3), (1, 2, "A", "true", 1, 11)], "hour int, district int, primary_type string, domestic_str string, label int, n long")
+    weights = {label: sorted(r["weight"] for r in models.in_shares(counts, 4).where(f"label = {label}").collect()) for label in (0, 1)}
+    assert weights == {0: [1, 1, 1], 1: [2, 3, 3, 3]}
