@@ -304,9 +304,14 @@ def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, "probability", F.col("prediction").cast("int").alias("prediction"))
 
 
-def score_with_pipeline(model: PipelineModel, prepared: DataFrame, name: str) -> DataFrame:
-    """Score distinct incident versions whose model inputs are present and whose category was seen."""
-    rows = prepared.select("incident_id", "updated_on", "hour", "district", "primary_type", "domestic_str")
-    return score_rows(model, rows.dropDuplicates(["incident_id", "updated_on"])).select(
-        "incident_id", "updated_on", "probability", "prediction", F.lit(name).alias("model")
-    )
+def score_with_pipeline(model: PipelineModel, prepared: DataFrame, name: str, scores_dir: str) -> DataFrame:
+    """Score distinct incident versions whose model inputs are present and whose category was seen.
+
+    The model runs once for each combination of its inputs.  These scores are stored in ``scores_dir``,
+    and every version takes that of its own combination.
+    """
+    score_rows(model, prepared.select(*MODEL_INPUTS).distinct()).write.parquet(scores_dir)
+    scores = prepared.sparkSession.read.parquet(scores_dir)
+    rows = prepared.select("incident_id", "updated_on", *MODEL_INPUTS).join(scores, list(MODEL_INPUTS), "left")
+    versions = rows.select("incident_id", "updated_on", "probability", "prediction").dropDuplicates(["incident_id", "updated_on"])
+    return versions.where("probability IS NOT NULL").withColumn("model", F.lit(name))

@@ -512,7 +512,7 @@ def scoring_job(spark: SparkSession, base_dir: str, out_dir: str, model_path: st
     """
     model = PipelineModel.load(model_path or save_scoring_model(spark, base_dir, f"{out_dir}/model"))
     prepared = prepare_incidents(tables(spark, base_dir).incidents)
-    return write_table(models.score_with_pipeline(model, prepared, "gbt"), f"{out_dir}/scores")
+    return write_table(models.score_with_pipeline(model, prepared, "gbt", f"{out_dir}/input_scores"), f"{out_dir}/scores")
 
 
 def arrest_scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The model jobs end to end on a small table: laws that hold for whatever is fitted."""
 
 import pytest
+from pyspark.ml import PipelineModel
 
+from blotter.operators import models
 from blotter.operators.models import MODEL_ORDER
 from blotter.plans import modelling
 from helpers import data_dir
@@ -59,6 +61,18 @@ def test_a_saved_model_scores_tables_and_exports(spark, scratch_dir):
     assert exports.count() > 0 and exports.where("probability NOT BETWEEN 0 AND 1").count() == 0
 
 
+def test_the_model_scores_each_combination_of_inputs_once(spark, scratch_dir):
+    path = modelling.save_scoring_model(spark, BASE, f"{scratch_dir}/model")
+    found = modelling.scoring_job(spark, BASE, f"{scratch_dir}/run", path)
+    inputs = ["hour", "district", "primary_type", "domestic_str"]
+    scored = spark.read.parquet(f"{scratch_dir}/run/input_scores")
+    assert scored.count() == scored.select(*inputs).distinct().count() < found.count()
+    versions = modelling.complete_rows(spark, BASE).dropDuplicates(["incident_id", "updated_on"])
+    one_by_one = models.score_rows(PipelineModel.load(path), versions)
+    columns = ["incident_id", "updated_on", "probability", "prediction"]
+    assert one_by_one.select(*columns).exceptAll(found.select(*columns)).isEmpty()
+
+
 def test_native_sample_and_split(spark):
     parts = {r[0]: r[1] for r in modelling.native_sample_and_split(spark, BASE).groupBy("split").count().collect()}
     total, complete = sum(parts.values()), modelling.complete_rows(spark, BASE).count()
